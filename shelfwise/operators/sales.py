@@ -83,14 +83,18 @@ def sales_by_period_long(sales_header: DataFrame, sales_detail: DataFrame,
     joined = _header_lines(heads, lines, ["stores_id", "sales_date"],
                            ["product_id", "unit", "unit_price", "unit_price_discount"])
     side = label_side(dimension)
+    # Aggregate per product (or store) and period before the label join, so
+    # the join and the text aggregate see one row per object and period.
+    per_object = (joined
+                  .groupBy(side, period_label("sales_date", g).alias("period"))
+                  .agg(F.sum("unit").alias("units"),
+                       F.sum(round4(line_value())).alias("value")))
     labels = label_map(dimension, product, category, stores, city).select(side, "label", "label_key")
-    agg = (joined
-           .select(side, "sales_date", "unit", round4(line_value()).alias("v"))
-           .join(labels, side, "left")
-           .groupBy("label_key", period_label("sales_date", g).alias("period"))
+    agg = (per_object.join(labels, side, "left")
+           .groupBy("label_key", "period")
            .agg(F.min("label").alias("label"),
-                F.sum("unit").cast("long").alias("units"),
-                F.sum("v").cast("decimal(29,4)").alias("value")))
+                F.sum("units").cast("long").alias("units"),
+                F.sum("value").cast("decimal(29,4)").alias("value")))
     return show_smallest_spelling(agg).select("ObjectName", "period", "units", "value")
 
 

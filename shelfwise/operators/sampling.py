@@ -34,6 +34,11 @@ DEFAULT_CUSTOMERS = (45, 75)
 DEFAULT_COUNTRY = 101
 
 
+def upto(n: F.Column) -> F.Column:
+    """``[1, 2, ..., n]``, empty for ``n < 1`` (``sequence(1, 0)`` would count down)."""
+    return F.when(n >= 1, F.sequence(F.lit(1), n.cast("int")))
+
+
 def product_id_bounds(product: DataFrame) -> tuple[int, int]:
     """Lowest and highest product id of the catalogue (two aggregate values)."""
     row = product.agg(F.min("product_id"), F.max("product_id")).first()
@@ -61,10 +66,8 @@ def draw_products(requests: DataFrame, keys: Sequence[str], seed: int,
                   bounds: tuple[int, int], pid_bounds: tuple[int, int]) -> DataFrame:
     """Distinct drawn product ids per request (the request's keys kept)."""
     lo, hi = bounds
-    n = redraw_count(seed, "count", keys, lo, hi)
-    draws = requests.select(*keys, F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(0))))
-                            .alias("draw"))
-    draws = draws.filter(F.col("draw") <= n)  # sequence(1, 0) counts down
+    counted = requests.select(*keys, redraw_count(seed, "count", keys, lo, hi).alias("_n"))
+    draws = counted.select(*keys, F.explode(upto(F.col("_n"))).alias("draw"))
     pid = uniform_int(seed, "product", [*keys, "draw"], pid_bounds[0], pid_bounds[1])
     return draws.select(*keys, pid.alias("product_id")).distinct()
 
@@ -147,9 +150,9 @@ def sample_gaps(stores: DataFrame, product_range: DataFrame, start: str | dt.dat
         "*", F.round(F.col("n") * lo_share, 0).cast("long").alias("lo"),
         F.round(F.col("n") * hi_share, 0).cast("long").alias("hi"))
     keys = ["scanned_date", "stores_id"]
-    count = redraw_count(seed, "gap_count", keys, F.col("lo"), F.col("hi"))
-    draws = days.select(*keys, "n", F.explode(F.sequence(F.lit(1), F.greatest(count, F.lit(0))))
-                        .alias("draw"), count.alias("k")).filter(F.col("draw") <= F.col("k"))
+    counted = days.select(*keys, "n", redraw_count(seed, "gap_count", keys, F.col("lo"),
+                                                   F.col("hi")).alias("_k"))
+    draws = counted.select(*keys, "n", F.explode(upto(F.col("_k"))).alias("draw"))
     picked = draws.select(*keys, uniform_int(seed, "gap_position", [*keys, "draw"], 1, F.col("n"))
                           .alias("rw_number")).distinct()
     return picked.join(positions, ["stores_id", "rw_number"]).select(
@@ -168,5 +171,5 @@ def customer_requests(stores: DataFrame, start: str | dt.date, end: str | dt.dat
     days = stores.select("stores_id", lo.alias("lo"), hi.alias("hi"),
                          F.explode(day_sequence(F.lit(s), F.lit(e))).alias("sales_date"))
     customers = uniform_int(seed, "customers", ["sales_date", "stores_id"], F.col("lo"), F.col("hi"))
-    return days.select("sales_date", "stores_id",
-                       F.explode(F.sequence(F.lit(1), customers.cast("int"))).alias("receipt_no"))
+    counted = days.select("sales_date", "stores_id", customers.alias("_c"))
+    return counted.select("sales_date", "stores_id", F.explode(upto(F.col("_c"))).alias("receipt_no"))
