@@ -36,7 +36,12 @@ STORED_LINE_COLS = ["basket_id", "line_no", "sales_id", "stores_id", "sales_date
 
 
 def distinct_baskets(baskets: DataFrame) -> DataFrame:
-    """One row per till message: rows sharing a ``basket_id`` are copies."""
+    """One row per till message: rows sharing a ``basket_id`` are copies.
+
+    Strict JSON allows repeated object keys, so the session's variant parser
+    is told to accept them (the last value wins) before the plan is built.
+    """
+    baskets.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return baskets.dropDuplicates(["basket_id"])
 
 
