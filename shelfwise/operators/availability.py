@@ -19,19 +19,26 @@ from shelfwise.operators.assortment import listed_known_pairs
 from shelfwise.operators.labels import label_map, label_side, show_smallest_spelling
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+_NO_TIME = -(2 ** 62)
+
+
 def decided_scans(scanned_gap: DataFrame) -> DataFrame:
     """One scan per (scanned_date, stores_id, product_id).
 
     Of repeated rows the latest ``modified_date`` decides (an empty time is
     the oldest, and a gap wins a tie); an empty flag means a gap.
     """
-    latest = F.max(F.struct(
-        F.col("modified_date").isNotNull().alias("has_time"),
-        F.col("modified_date").alias("t"),
-        F.coalesce(F.col("gap"), F.lit(True)).alias("gap")))
+    # One long orders the copies: the time in microseconds (an empty time
+    # lowest), doubled, plus 1 for a gap; a plain max then runs in a hash
+    # aggregate with map-side partial results, and the last bit is the flag.
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("modified_date"))
+    gap = F.coalesce(F.col("gap"), F.lit(True)).cast("long")
+    order = F.coalesce(micros * 2, F.lit(_NO_TIME)) + gap
     return (scanned_gap.groupBy("scanned_date", "stores_id", "product_id")
-            .agg(latest.alias("s"))
-            .select("scanned_date", "stores_id", "product_id", F.col("s.gap").alias("gap")))
+            .agg(F.max(order).alias("o"))
+            .select("scanned_date", "stores_id", "product_id",
+                    (F.col("o").bitwiseAND(F.lit(1)) == 1).alias("gap")))
 
 
 def availability_long(product_range: DataFrame, scanned_gap: DataFrame,
@@ -48,10 +55,13 @@ def availability_long(product_range: DataFrame, scanned_gap: DataFrame,
     side = label_side(dimension)
     pairs = listed_known_pairs(product_range, product, stores)
     labels = label_map(dimension, product, category, stores, city).select(side, "label", "label_key")
-    pairs_l = pairs.join(labels, side, "left")
 
-    per_label = pairs_l.groupBy("label_key").agg(
-        F.count(F.lit(1)).alias("pairs"), F.min("label").alias("label"))
+    # Pairs and gap counts are aggregated per product (or store) first; only
+    # those small aggregates meet the labels.
+    per_object = pairs.groupBy(side).agg(F.count(F.lit(1)).alias("pairs"))
+    per_label = (per_object.join(labels, side)
+                 .groupBy("label_key")
+                 .agg(F.sum("pairs").alias("pairs"), F.min("label").alias("label")))
     denominators = (per_label
                     .select("label_key", "label", "pairs",
                             F.explode(day_sequence(F.lit(s), F.lit(e))).alias("day"))
@@ -63,12 +73,16 @@ def availability_long(product_range: DataFrame, scanned_gap: DataFrame,
 
     scans = (decided_scans(scanned_gap.filter(
                 F.col("scanned_date").between(F.lit(s), F.lit(e))))
-             .join(pairs_l.select("stores_id", "product_id", "label_key"),
-                   ["stores_id", "product_id"]))
-    gaps = (scans.groupBy("label_key", period_label("scanned_date", g).alias("period"))
-            .agg(F.sum(F.col("gap").cast("long")).alias("g")))
-
-    out = denominators.join(gaps, ["label_key", "period"], "left")
+             .join(pairs, ["stores_id", "product_id"], "left_semi"))
+    gaps_per_object = (scans.groupBy(side, period_label("scanned_date", g).alias("period"))
+                       .agg(F.sum(F.col("gap").cast("long")).alias("g")))
+    gaps = (gaps_per_object.join(labels.select(side, "label_key"), side)
+            .groupBy("label_key", "period").agg(F.sum("g").alias("g")))
+
+    gaps = gaps.withColumnRenamed("label_key", "_gk").withColumnRenamed("period", "_gp")
+    out = denominators.join(  # an empty label is a row of its own, so match nulls too
+        gaps, denominators["label_key"].eqNullSafe(gaps["_gk"])
+        & (denominators["period"] == gaps["_gp"]), "left")
     out = show_smallest_spelling(out)
     return out.select(
         "ObjectName", "period", F.col("pair_days").cast("long").alias("pair_days"),

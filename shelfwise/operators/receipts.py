@@ -107,11 +107,13 @@ def checked_lines(baskets: DataFrame, product: DataFrame) -> DataFrame:
         F.col("known_id").isNull().alias("f_product"))
 
 
-def basket_outcomes(baskets: DataFrame, product: DataFrame, stores: DataFrame) -> DataFrame:
+def basket_outcomes(baskets: DataFrame, product: DataFrame, stores: DataFrame,
+                    lines: DataFrame | None = None) -> DataFrame:
     """One row per distinct basket: outcome accepted, skipped or rejected, and why.
 
     Accepted baskets carry their number of lines and ``sub_total``, the sum
-    of exact line values rounded half away from zero to 4 places.
+    of exact line values rounded half away from zero to 4 places.  ``lines``
+    may pass the already computed :func:`checked_lines` of the baskets.
     """
     b = distinct_baskets(baskets)
     heads = (b.join(stores.select(F.col("stores_id").alias("known_store")).distinct(),
@@ -119,7 +121,8 @@ def basket_outcomes(baskets: DataFrame, product: DataFrame, stores: DataFrame) -
              .select(*BASKET_COLS, F.col("basket").isNull().alias("is_null"),
                      F.coalesce(json_is_valid("basket"), F.lit(False)).alias("is_valid"),
                      F.col("known_store").isNotNull().alias("store_ok")))
-    lines = checked_lines(b, product)
+    if lines is None:
+        lines = checked_lines(b, product)
     value = line_value(F.col("unit_price").cast("decimal(10,4)"),
                        F.col("unit_price_discount").cast("decimal(10,4)"),
                        F.col("unit").cast("smallint"))
@@ -156,16 +159,18 @@ def reject_receipts(baskets: DataFrame, product: DataFrame, stores: DataFrame) -
 
 
 def accepted_lines(baskets: DataFrame, product: DataFrame, stores: DataFrame,
-                   outcomes: DataFrame | None = None) -> DataFrame:
+                   outcomes: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Lines of accepted baskets, typed as stored, with the basket's ``sub_total``.
 
-    ``outcomes`` may pass an already computed :func:`basket_outcomes`.
+    ``outcomes`` and ``lines`` may pass already computed
+    :func:`basket_outcomes` and :func:`checked_lines` results.
     """
+    if lines is None:
+        lines = checked_lines(distinct_baskets(baskets), product)
     if outcomes is None:
-        outcomes = basket_outcomes(baskets, product, stores)
+        outcomes = basket_outcomes(baskets, product, stores, lines)
     outcomes = (outcomes.filter(F.col("outcome") == "accepted")
                 .select("basket_id", "sub_total"))
-    lines = checked_lines(distinct_baskets(baskets), product)
     return lines.join(outcomes, "basket_id").select(
         *BASKET_COLS, "line_no", "product_id",
         F.col("unit").cast("smallint").alias("unit"),

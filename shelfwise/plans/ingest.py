@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shelfwise.operators.keys import fixed_layout, max_id, number_rows
 from shelfwise.operators.receipts import (
-    STORED_LINE_COLS, accepted_lines, basket_outcomes)
+    STORED_LINE_COLS, accepted_lines, basket_outcomes, checked_lines, distinct_baskets)
 from shelfwise.schemas import TABLES
 from shelfwise.sources.batches import BatchStore
 
@@ -107,12 +107,18 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
     if exclude_seen:
         fresh = baskets.join(store.ledger().select("basket_id"), "basket_id", "left_anti")
 
-    outcomes = basket_outcomes(fresh, product, stores).checkpoint(eager=True)
+    # Parse and check every line once; outcomes and stored lines both read it.
+    checked = checked_lines(distinct_baskets(fresh), product).checkpoint(eager=True)
+    outcomes = basket_outcomes(fresh, product, stores, checked).checkpoint(eager=True)
     heads_before = sales_header.select("sales_id").unionByName(store.headers().select("sales_id"))
     lines_before = sales_detail.select("detail_id").unionByName(store.lines().select("detail_id"))
-    lines = accepted_lines(fresh, product, stores, outcomes)
+    lines = accepted_lines(fresh, product, stores, outcomes, checked)
     stored = assign_receipt_ids(lines, max_id(heads_before, "sales_id"),
                                 max_id(lines_before, "detail_id"))
+    store.write(batch, "receipt_lines", stored.select(*STORED_LINE_COLS, "detail_id"))
+    stored = store.spark.read.schema(RECEIPT_LINES).parquet(
+        f"{store.root}/receipt_lines/batch={batch}")
+
     ts = F.lit(loaded_at).cast("timestamp_ntz")
     header_rows = (stored.filter(F.col("line_no") == 1)
                    .select("sales_id", "stores_id", "sales_date", "sub_total",
@@ -129,6 +135,5 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
     store.write(batch, "sales_detail", detail_rows)
     store.write(batch, "rejects", rejects)
     store.write(batch, "ledger", ledger)
-    store.write(batch, "receipt_lines", stored.select(*STORED_LINE_COLS, "detail_id"))
     store.commit(batch)
     return store.spark.read.parquet(f"{store.root}/receipt_lines/batch={batch}")

@@ -115,3 +115,18 @@ def test_grand_totals_agree_across_grains_and_dimensions(spark, sf001):
             row = df.agg(F.sum("units"), F.sum("value")).first()
             totals.add((row[0], row[1]))
     assert len(totals) == 1
+
+
+def test_empty_label_is_its_own_row(spark, t):
+    from tests.small_tables import ROWS
+    from shelfwise.schemas import TABLES
+    product = spark.createDataFrame(ROWS["product"] + [(4, "Orphan", 9999, None, None)],
+                                    TABLES["product"])
+    rng = spark.createDataFrame(ROWS["product_range"] + [(1, 4, "R")], TABLES["product_range"])
+    gaps = spark.createDataFrame(ROWS["scanned_gap"] + [(dt.date(2021, 1, 1), 1, 4, True, None)],
+                                 TABLES["scanned_gap"])
+    df = V.availability_long(rng, gaps, product, t.category, t.stores, t.city,
+                             "2021-01-01", "2021-01-02", "d", "dep1")
+    got = {(r.ObjectName, r.period): (r.pair_days, r.gap_days) for r in df.collect()}
+    assert got[(None, "2021-01-01")] == (1, 1)
+    assert got[(None, "2021-01-02")] == (1, None)
