@@ -46,9 +46,12 @@ def round4(value: Column) -> Column:
 def pct_hundredths(numerator_ok: Column, total: Column) -> Column:
     """``100 * ok / total`` rounded half up to 2 places, as ``decimal(5,2)``.
 
-    Integer arithmetic: hundredths = floor((20000 * ok + total) / (2 * total)).
+    Integer arithmetic: hundredths = floor((20000 * ok + total) / (2 * total)),
+    the floor taken exactly by subtracting the remainder before dividing.
     """
     ok = numerator_ok.cast("long")
     n = total.cast("long")
-    hundredths = F.floor((F.lit(20000) * ok + n) / (F.lit(2) * n))
+    num = F.lit(20000) * ok + n
+    den = F.lit(2) * n
+    hundredths = ((num - F.pmod(num, den)) / den).cast("long")
     return (hundredths.cast("decimal(12,0)") / F.lit(100)).cast("decimal(5,2)")

@@ -32,7 +32,8 @@ def decided_scans(scanned_gap: DataFrame) -> DataFrame:
     # One long orders the copies: the time in microseconds (an empty time
     # lowest), doubled, plus 1 for a gap; a plain max then runs in a hash
     # aggregate with map-side partial results, and the last bit is the flag.
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("modified_date"))
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"),
+                              F.col("modified_date"))
     gap = F.coalesce(F.col("gap"), F.lit(True)).cast("long")
     order = F.coalesce(micros * 2, F.lit(_NO_TIME)) + gap
     return (scanned_gap.groupBy("scanned_date", "stores_id", "product_id")
