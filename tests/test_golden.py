@@ -130,3 +130,21 @@ def test_empty_label_is_its_own_row(spark, t):
     got = {(r.ObjectName, r.period): (r.pair_days, r.gap_days) for r in df.collect()}
     assert got[(None, "2021-01-01")] == (1, 1)
     assert got[(None, "2021-01-02")] == (1, None)
+
+
+def test_month_layout_reads_back_the_input(spark, sf001, capsys):
+    import uuid
+    from shelfwise.session import shared_dir
+    from shelfwise.sources import layout
+    from shelfwise.sources.tables import Tables
+    t = Tables(spark, sf001)
+    out = f"{shared_dir(spark)}/tests/layout-{uuid.uuid4().hex}"
+    layout.write_by_month(t.sales_header, t.sales_detail, out)
+    back = spark.read.parquet(f"{out}/sales_detail").drop("month")
+    assert back.select(*t.sales_detail.columns).exceptAll(t.sales_detail).count() == 0
+    assert back.count() == t.sales_detail.count()
+    counts = layout.month_counts(spark, out)
+    assert counts.agg(F.sum("header_rows")).first()[0] == t.sales_header.count()
+    pruned = layout.read_month_range(spark, out, "sales_header", "2021-02", "2021-03")
+    pruned.explain()
+    assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
