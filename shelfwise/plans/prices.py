@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwise.operators.audit import audit_rows, changes
 from shelfwise.operators.keys import max_id
