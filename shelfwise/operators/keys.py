@@ -22,12 +22,16 @@ _POS_BITS = 33  # monotonically_increasing_id = partition index << 33 | row inde
 
 def fixed_layout(df: DataFrame, order_cols: Sequence[str],
                  num_partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort by ``order_cols`` and checkpoint the result."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Range-partition and sort by ``order_cols`` and checkpoint the result.
+
+    Without ``num_partitions`` the count follows ``spark.sql.shuffle.partitions``
+    and adaptive execution may merge neighbouring ranges, which keeps the order.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     cols = [F.col(c) for c in order_cols]
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions
+              else df.repartitionByRange(*cols))
+    return ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
 
 
 def number_rows(laid_out: DataFrame, id_col: str, start_after: int = 0) -> DataFrame:
