@@ -99,3 +99,12 @@ def price_images(product_price: DataFrame) -> DataFrame:
     return product_price.select(
         "product_id", "country_id", "price",
         row_image("product_id", "country_id", "price").alias("row_json"))
+
+
+def audit_context(spark) -> tuple[str, dt.datetime, dt.datetime]:
+    """The acting user and the local and UTC times of one run, from the session."""
+    row = spark.sql(
+        "SELECT current_user() AS u, CAST(localtimestamp() AS TIMESTAMP_NTZ) AS l, "
+        "CAST(to_utc_timestamp(current_timestamp(), current_timezone()) AS TIMESTAMP_NTZ) AS t"
+    ).first()
+    return row.u, row.l, row.t

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.audit import audit_rows
+from shelfwise.operators.audit import audit_context, audit_rows
 from shelfwise.operators.keys import max_id
 from shelfwise.schemas import AUDIT_LOG
 from shelfwise.sources.batches import BatchStore
@@ -59,7 +59,10 @@ def start_audit_stream(spark: SparkSession, source_dir: str, audit: BatchStore,
                        | None = None, files_per_batch: int = 1,
                        available_now: bool = True) -> StreamingQuery:
     """Start auditing the change stream into ``audit``."""
-    clock = clock or (lambda: (dt.datetime.now(), dt.datetime.now(dt.UTC).replace(tzinfo=None)))
+    if clock is None:
+        def clock() -> tuple[dt.datetime, dt.datetime]:
+            _, local_time, utc_time = audit_context(spark)
+            return local_time, utc_time
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_id + 1
