@@ -41,14 +41,19 @@ def check_measure(measure: str) -> str:
 def sales_by_period(t: Tables, start: str | dt.date, end: str | dt.date,
                     grain: str = "d", dimension: str = "dep2",
                     measure: str = "unit") -> DataFrame:
-    """Units or value per label, one column per period that has a receipt.
+    """Units or value per label, one column per period that has a receipt header.
 
-    With no receipts in the window the result has the ``ObjectName`` column only.
+    The columns come from the headers of the window alone (a small, pruned
+    scan); a period whose receipts count no line is an empty column.  With no
+    receipts in the window the result has the ``ObjectName`` column only.
     """
     m = check_measure(measure)
+    g = check_grain(grain)
     long_df = sales_by_period_long(t.sales_header, t.sales_detail, t.product, t.category,
-                                   t.stores, t.city, start, end, grain, dimension).cache()
-    periods = sorted(r[0] for r in long_df.select("period").distinct().collect())
+                                   t.stores, t.city, start, end, g, dimension)
+    heads = t.sales_header.filter(F.col("sales_date").between(
+        F.lit(as_date(start)), F.lit(as_date(end))))
+    periods = sorted(r[0] for r in heads.select(period_label("sales_date", g)).distinct().collect())
     col = "units" if m == "unit" else "value"
     if not periods:
         return long_df.select("ObjectName").limit(0)
