@@ -144,6 +144,23 @@ def sales_by_period_long(spark: SparkSession, data_dir: str, start: str = WINDOW
                                   t.stores, t.city, start, end, grain, dimension)
 
 
+def sales_by_period_long_from_layout(spark: SparkSession, data_dir: str, layout_dir: str,
+                                    start: str = WINDOW_START, end: str = WINDOW_END,
+                                    grain: str = "w", dimension: str = "dep3") -> DataFrame:
+    """The sales long form over facts laid out by month (see ``partitioned_write``).
+
+    Both headers and lines are read for the window's months only, so the
+    large header-line join reads no other month.
+    """
+    from shelfwise.functions.dates import as_date
+    t = Tables(spark, data_dir)
+    first, last = as_date(start).strftime("%Y-%m"), as_date(end).strftime("%Y-%m")
+    heads = layout.read_month_range(spark, layout_dir, "sales_header", first, last)
+    lines = layout.read_month_range(spark, layout_dir, "sales_detail", first, last)
+    return S.sales_by_period_long(heads.drop("month"), lines.drop("month"), t.product,
+                                  t.category, t.stores, t.city, start, end, grain, dimension)
+
+
 def sales_by_period(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
                     end: str = WINDOW_END, grain: str = "w", dimension: str = "dep3",
                     measure: str = "unit") -> DataFrame:

@@ -148,3 +148,14 @@ def test_month_layout_reads_back_the_input(spark, sf001, capsys):
     pruned = layout.read_month_range(spark, out, "sales_header", "2021-02", "2021-03")
     pruned.explain()
     assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
+
+
+def test_report_over_month_layout_equals_report_over_tables(spark, sf001):
+    import uuid
+    from shelfwise import jobs
+    from shelfwise.session import shared_dir
+    out = f"{shared_dir(spark)}/tests/layout-{uuid.uuid4().hex}"
+    jobs.partitioned_write(spark, sf001, out_dir=out)
+    a = jobs.sales_by_period_long_from_layout(spark, sf001, out, "2021-02-01", "2021-03-31")
+    b = jobs.sales_by_period_long(spark, sf001, "2021-02-01", "2021-03-31")
+    assert sorted(a.collect()) == sorted(b.collect())
