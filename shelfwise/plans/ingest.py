@@ -116,8 +116,7 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
     stored = assign_receipt_ids(lines, max_id(heads_before, "sales_id"),
                                 max_id(lines_before, "detail_id"))
     store.write(batch, "receipt_lines", stored.select(*STORED_LINE_COLS, "detail_id"))
-    stored = store.spark.read.schema(RECEIPT_LINES).parquet(
-        f"{store.root}/receipt_lines/batch={batch}")
+    stored = store.spark.read.schema(RECEIPT_LINES).parquet(store.path(batch, "receipt_lines"))
 
     ts = F.lit(loaded_at).cast("timestamp_ntz")
     header_rows = (stored.filter(F.col("line_no") == 1)
@@ -136,4 +135,4 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
     store.write(batch, "rejects", rejects)
     store.write(batch, "ledger", ledger)
     store.commit(batch)
-    return store.spark.read.parquet(f"{store.root}/receipt_lines/batch={batch}")
+    return store.spark.read.schema(RECEIPT_LINES).parquet(store.path(batch, "receipt_lines"))

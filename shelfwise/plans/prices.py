@@ -35,7 +35,7 @@ def append_audit(audit: BatchStore, rows_fn, batch: int | None = None) -> DataFr
     rows = rows_fn(max_id(existing, "Auditlog_id"))
     audit.write(batch, "audit_log", rows)
     audit.commit(batch)
-    return audit.spark.read.schema(AUDIT_LOG).parquet(f"{audit.root}/audit_log/batch={batch}")
+    return audit.spark.read.schema(AUDIT_LOG).parquet(audit.path(batch, "audit_log"))
 
 
 def merge_price_changes(tables: TableStore, audit: BatchStore, upserts: DataFrame,

@@ -76,5 +76,5 @@ def write_sample_gaps(store: BatchStore, stores: DataFrame, product_range: DataF
             "scanned_date", "stores_id", "product_id", F.lit(True).alias("gap"),
             ts.alias("modified_date")))
         store.commit(batch)
-    return store.spark.read.parquet(f"{store.root}/scanned_gap/batch={batch}").select(
+    return store.spark.read.parquet(store.committed_path(batch, "scanned_gap")).select(
         "scanned_date", "stores_id", "product_id")
