@@ -1,23 +1,34 @@
 """Catalogue and price changes audited as they arrive.
 
 Change files carry the after image of each changed row, or its key flagged
-as deleted, for either audited table.  Each micro-batch is compared with the
-rows as they were before the changes and its audit records are appended as
-one committed batch keyed by the micro-batch id, so a replay adds nothing.
+as deleted, for either audited table.  The stream keeps each changed key's
+current image in streaming state (``applyInPandasWithState``), so a key that
+changes again later is compared with its previous change, not with the
+snapshot; a key's first change is compared with the snapshot row, joined to
+the stream as a static table.  Each micro-batch's audit records are numbered
+after the trail's highest id and appended as one committed batch keyed by the
+micro-batch id, so a replay after a restart adds nothing.
+
+Several changes of one key inside one micro-batch are applied in the order
+the rows are read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfwise.operators.audit import audit_context, audit_rows
-from shelfwise.operators.keys import max_id
+from shelfwise.operators.audit import AUDITED, audit_context
+from shelfwise.operators.keys import fixed_layout, max_id, number_rows
 from shelfwise.schemas import AUDIT_LOG
 from shelfwise.sources.batches import BatchStore
 
@@ -28,29 +39,96 @@ CHANGE_FILE = T.StructType([
     T.StructField("brand_id", T.LongType()), T.StructField("supplier_id", T.LongType()),
     T.StructField("deleted", T.BooleanType())])
 
-PRICE_COLS = ["product_id", "country_id", "price"]
-PRODUCT_COLS = ["product_id", "product_name", "grp", "brand_id", "supplier_id"]
+KEY_COLS = ["table_name", "product_id", "country_id"]
+VALUE_COLS = ["price", "product_name", "grp", "brand_id", "supplier_id"]
+_TYPES = {f.name: f.dataType for f in CHANGE_FILE.fields}
+
+IMAGE = T.StructType([T.StructField("present", T.BooleanType())]
+                     + [T.StructField(c, _TYPES[c]) for c in VALUE_COLS])
+CHANGE_OUT = T.StructType(
+    [T.StructField(c, _TYPES[c]) for c in KEY_COLS]
+    + [T.StructField("change_type", T.StringType())]
+    + [T.StructField(f"old_{f.name}", f.dataType) for f in IMAGE.fields]
+    + [T.StructField(f"new_{f.name}", f.dataType) for f in IMAGE.fields])
+
+
+def _value(v):
+    """A pandas cell as a plain Python value (missing as None)."""
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v.item() if hasattr(v, "item") else v
+
+
+def track_images(key: tuple, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    """Compare each change of one key with the key's current image and keep the new one."""
+    current = tuple(state.get) if state.exists else None
+    out = []
+    for pdf in batches:
+        for row in pdf.to_dict("records"):
+            if current is None:
+                current = (bool(_value(row["s_present"])),
+                           *[_value(row[f"s_{c}"]) for c in VALUE_COLS])
+            if _value(row["deleted"]):
+                new = (False, *[None] * len(VALUE_COLS))
+            else:
+                new = (True, *[_value(row[c]) for c in VALUE_COLS])
+            kind = None
+            if new[0] and not current[0]:
+                kind = "INSERT"
+            elif current[0] and not new[0]:
+                kind = "DELETE"
+            elif current[0] and new[0] and current[1:] != new[1:]:
+                kind = "UPDATE"
+            if kind:
+                out.append((*[_value(k) for k in key], kind, *current, *new))
+            current = new
+    state.update(current)
+    yield pd.DataFrame(out, columns=CHANGE_OUT.fieldNames())
+
 
+def snapshot_images(before_price: DataFrame, before_product: DataFrame) -> DataFrame:
+    """Rows before the changes, shaped like change rows with an ``s_`` prefix."""
+    def shape(df: DataFrame, table: str) -> DataFrame:
+        cols = [F.lit(table).alias("s_table_name"), F.col("product_id").alias("s_product_id"),
+                (F.col("country_id") if "country_id" in df.columns
+                 else F.lit(None)).cast("long").alias("s_country_id"),
+                F.lit(True).alias("s_present")]
+        cols += [(F.col(c) if c in df.columns else F.lit(None)).cast(_TYPES[c]).alias(f"s_{c}")
+                 for c in VALUE_COLS]
+        return df.select(*cols)
+    return shape(before_price, "product_price").unionByName(shape(before_product, "product"))
 
-def _after(before: DataFrame, changed: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """The touched keys' rows after applying the batch's upserts and deletes."""
-    touched = before.join(changed.select(*keys), keys, "left_semi")
-    kept = touched.join(changed.select(*keys), keys, "left_anti")
-    return kept.unionByName(changed.filter(~F.col("deleted")).select(*cols))
 
+def audit_records(changes: DataFrame, user: str, local_time: dt.datetime,
+                  utc_time: dt.datetime, start_after: int) -> DataFrame:
+    """Audit rows from compared changes: JSON images of the old and new rows."""
+    parts = []
+    for table in ("product_price", "product"):
+        cols = AUDITED[table]["cols"]
 
-def audit_changes(changes_df: DataFrame, before_price: DataFrame, before_product: DataFrame,
-                  user: str, local_time: dt.datetime, utc_time: dt.datetime,
-                  start_after: int) -> DataFrame:
-    """Audit records for one set of change rows."""
-    pc = changes_df.filter(F.col("table_name") == "product_price")
-    qc = changes_df.filter(F.col("table_name") == "product")
-    pk, qk = ["product_id", "country_id"], ["product_id"]
-    price_before = before_price.join(pc.select(*pk), pk, "left_semi")
-    product_before = before_product.join(qc.select(*qk), qk, "left_semi")
-    return audit_rows(price_before, _after(before_price, pc, pk, PRICE_COLS),
-                      product_before, _after(before_product, qc, qk, PRODUCT_COLS),
-                      user, local_time, utc_time, start_after)
+        def image(prefix: str) -> F.Column:
+            fields = [F.col(c).alias(c) if c in ("product_id", "country_id")
+                      else F.col(f"{prefix}{c}").alias(c) for c in cols]
+            return F.when(F.col(f"{prefix}present"), F.to_json(F.struct(*fields)))
+
+        parts.append(changes.filter(F.col("table_name") == table).select(
+            F.lit(AUDITED[table]["table_name"]).alias("TableName"),
+            image("old_").alias("OldRowData"), image("new_").alias("NewRowData"),
+            F.col("change_type").alias("DmlType"), "product_id", "country_id"))
+    rows = parts[0].unionByName(parts[1]).select(
+        "TableName", "OldRowData", "NewRowData", "DmlType",
+        F.lit(local_time).cast("timestamp_ntz").alias("DmlTimestamp"),
+        F.lit(user).alias("DmlCreatedBy"),
+        F.lit(utc_time).cast("timestamp_ntz").alias("TrxTimestamp"),
+        F.col("product_id").alias("_k1"), F.col("country_id").alias("_k2"))
+    laid = fixed_layout(rows, ["TableName", "_k1", "_k2", "DmlType"])
+    return number_rows(laid, "Auditlog_id", start_after).select(*AUDIT_LOG.fieldNames())
 
 
 def start_audit_stream(spark: SparkSession, source_dir: str, audit: BatchStore,
@@ -58,25 +136,35 @@ def start_audit_stream(spark: SparkSession, source_dir: str, audit: BatchStore,
                        checkpoint_dir: str, clock: Callable[[], tuple[dt.datetime, dt.datetime]]
                        | None = None, files_per_batch: int = 1,
                        available_now: bool = True) -> StreamingQuery:
-    """Start auditing the change stream into ``audit``."""
+    """Start auditing the change stream into ``audit``; state lives in the checkpoint."""
     if clock is None:
         def clock() -> tuple[dt.datetime, dt.datetime]:
             _, local_time, utc_time = audit_context(spark)
             return local_time, utc_time
 
+    # The per-key function runs in Python workers, which need not have this
+    # package installed: ship this module's code with the function.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    snap = snapshot_images(before_price, before_product)
+    stream = (spark.readStream.schema(CHANGE_FILE).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(source_dir))
+    joined = stream.join(
+        snap, (stream["table_name"] == snap["s_table_name"])
+        & (stream["product_id"] == snap["s_product_id"])
+        & stream["country_id"].eqNullSafe(snap["s_country_id"]), "left")
+    compared = joined.groupBy(*KEY_COLS).applyInPandasWithState(
+        track_images, CHANGE_OUT, IMAGE, "append", GroupStateTimeout.NoTimeout)
+
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_id + 1
         if audit.is_committed(batch):
             return
         local_time, utc_time = clock()
         start = max_id(audit.read("audit_log", AUDIT_LOG), "Auditlog_id")
-        rows = audit_changes(batch_df, before_price, before_product, user, local_time,
-                             utc_time, start)
-        audit.write(batch, "audit_log", rows)
+        audit.write(batch, "audit_log", audit_records(batch_df, user, local_time, utc_time, start))
         audit.commit(batch)
 
-    stream = (spark.readStream.schema(CHANGE_FILE).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = compared.writeStream.foreachBatch(each_batch).option("checkpointLocation",
+                                                                  checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

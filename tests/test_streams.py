@@ -16,6 +16,8 @@ from shelfwise.streaming import audit as SA
 from shelfwise.streaming import receipts as SR
 from tests.small_tables import SmallTables
 
+RAW_CHANGE = ("table_name string, product_id long, country_id long, price int, "
+              "product_name string, grp long, brand_id long, supplier_id long, deleted boolean")
 LINE = '{{"product_id":{p},"unit":{u},"unit_price":100,"unit_price_discount":0}}'
 
 
@@ -71,8 +73,7 @@ def test_audit_stream_replays_nothing(spark):
         [("product_price", 1, 90, 110, None, None, None, None, False),
          ("product_price", 3, 90, None, None, None, None, None, True),
          ("product", 2, None, None, "Rye", 2111, 3, 1, False)],
-        "table_name string, product_id long, country_id long, price int, product_name string, "
-        "grp long, brand_id long, supplier_id long, deleted boolean")
+        RAW_CHANGE)
     changes = changes.select(*[F.col(f.name).cast(f.dataType) for f in SA.CHANGE_FILE.fields])
     changes.write.parquet(f"{root}/src")
     for _ in range(2):
@@ -82,3 +83,13 @@ def test_audit_stream_replays_nothing(spark):
     assert sorted((r.TableName, r.DmlType) for r in log) == [
         ("production.product", "UPDATE"), ("production.product_price", "DELETE"),
         ("production.product_price", "UPDATE")]
+    # a later change of the same key is compared with the earlier change
+    again = spark.createDataFrame([("product_price", 1, 90, 120, None, None, None, None, False)],
+                                  RAW_CHANGE)
+    again.select(*[F.col(f.name).cast(f.dataType) for f in SA.CHANGE_FILE.fields]) \
+        .write.parquet(f"{root}/src", mode="append")
+    SA.start_audit_stream(spark, f"{root}/src", audit, t.product_price, t.product, "editor",
+                          f"{root}/cp").awaitTermination()
+    later = [r for r in audit.read("audit_log", AUDIT_LOG).collect()
+             if r.NewRowData and '"price":120.00' in r.NewRowData]
+    assert len(later) == 1 and '"price":110.00' in later[0].OldRowData
