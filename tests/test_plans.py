@@ -17,7 +17,13 @@ JOBS = ["sales_by_period_long", "availability_long", "store_day_availability",
 
 
 def _plan(df, capsys) -> str:
-    df.explain()
+    spark = df.sparkSession
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # print scan details whole
+    try:
+        df.explain()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
     return capsys.readouterr().out
 
 
@@ -35,10 +41,8 @@ def test_window_filters_reach_the_scans(spark, sf001, capsys):
     assert "GreaterThanOrEqual(sales_date,2021-02-01)" in header_scan
     detail_scan = [line for line in plan.splitlines()
                    if "FileScan parquet" in line and "sales_detail" in line][0]
-    schema = re.search(r"ReadSchema: struct<(.*)", detail_scan).group(1)
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", detail_scan).group(1)
     assert "modified_date" not in schema  # columns the report does not need are not read
-    assert "FileScan parquet [detail_id" in detail_scan and "modified_date" not in \
-        detail_scan.split("]", 1)[0]
 
     plan = _plan(jobs.availability_long(spark, sf001, "2021-02-01", "2021-02-28"), capsys)
     scan = [line for line in plan.splitlines()
