@@ -45,11 +45,13 @@ def decided_scans(scanned_gap: DataFrame) -> DataFrame:
 def availability_long(product_range: DataFrame, scanned_gap: DataFrame,
                       product: DataFrame, category: DataFrame, stores: DataFrame,
                       city: DataFrame, start: str | dt.date, end: str | dt.date,
-                      grain: str = "d", dimension: str = "dep2") -> DataFrame:
+                      grain: str = "d", dimension: str = "dep2",
+                      fill_no_gap: bool = False) -> DataFrame:
     """Pair-days, gap days and availability per label and period of the window.
 
     ``gap_days`` (and so ``availability``) is empty when no scan of a listed
     pair fell in that label's period; a scan that found the product makes it 0.
+    ``fill_no_gap`` reads a period without scans as fully available instead.
     """
     g = check_grain(grain)
     s, e = as_date(start), as_date(end)
@@ -85,6 +87,8 @@ def availability_long(product_range: DataFrame, scanned_gap: DataFrame,
         gaps, denominators["label_key"].eqNullSafe(gaps["_gk"])
         & (denominators["period"] == gaps["_gp"]), "left")
     out = show_smallest_spelling(out)
+    if fill_no_gap:
+        out = out.withColumn("g", F.coalesce("g", F.lit(0)))
     return out.select(
         "ObjectName", "period", F.col("pair_days").cast("long").alias("pair_days"),
         F.col("g").cast("long").alias("gap_days"),
@@ -93,8 +97,12 @@ def availability_long(product_range: DataFrame, scanned_gap: DataFrame,
 
 def store_day_availability(product_range: DataFrame, scanned_gap: DataFrame,
                            product: DataFrame, stores: DataFrame,
-                           start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Listed products, gaps found and percentage on shelf per store and day."""
+                           start: str | dt.date, end: str | dt.date,
+                           fill_no_gap: bool = False) -> DataFrame:
+    """Listed products, gaps found and percentage on shelf per store and day.
+
+    ``fill_no_gap`` reads a day without scans as fully available.
+    """
     s, e = as_date(start), as_date(end)
     pairs = listed_known_pairs(product_range, product, stores)
     listed = pairs.groupBy("stores_id").agg(F.count(F.lit(1)).alias("listed"))
@@ -106,6 +114,8 @@ def store_day_availability(product_range: DataFrame, scanned_gap: DataFrame,
              .groupBy("stores_id", "scanned_date")
              .agg(F.sum(F.col("gap").cast("long")).alias("gaps")))
     out = grid.join(scans, ["stores_id", "scanned_date"], "left")
+    if fill_no_gap:
+        out = out.withColumn("gaps", F.coalesce("gaps", F.lit(0)))
     return out.select(
         "stores_id", "scanned_date", F.col("listed").cast("long").alias("listed"),
         F.col("gaps").cast("long").alias("gaps"),

@@ -71,11 +71,13 @@ def store_info(stores: DataFrame, city: DataFrame) -> DataFrame:
                     "country_code_iso3"))
 
 
-def supplier_info(supplier: DataFrame, brand: DataFrame, product: DataFrame) -> DataFrame:
+def supplier_info(supplier: DataFrame, brand: DataFrame, product: DataFrame,
+                  exact_count: bool = False) -> DataFrame:
     """Per supplier: its brand names as one text and its number of products.
 
     Brands are aggregated before the join.  A supplier without products is
-    counted as 1, as a count of rows after an outer join would give.
+    counted as 1, as a count of rows after an outer join would give, unless
+    ``exact_count`` asks for 0.
     """
     brands = (brand.filter(F.col("supplier_id").isNotNull())
               .groupBy("supplier_id")
@@ -86,7 +88,8 @@ def supplier_info(supplier: DataFrame, brand: DataFrame, product: DataFrame) ->
     return (supplier.join(brands, "supplier_id", "left")
             .join(counts, "supplier_id", "left")
             .select("supplier_id", "supplier_name", "brands",
-                    F.coalesce("n", F.lit(1)).cast("long").alias("number_of_product")))
+                    F.coalesce("n", F.lit(0 if exact_count else 1)).cast("long")
+                    .alias("number_of_product")))
 
 
 def product_labels(product: DataFrame, category: DataFrame, dimension: str) -> DataFrame:

@@ -159,3 +159,19 @@ def test_report_over_month_layout_equals_report_over_tables(spark, sf001):
     a = jobs.sales_by_period_long_from_layout(spark, sf001, out, "2021-02-01", "2021-03-31")
     b = jobs.sales_by_period_long(spark, sf001, "2021-02-01", "2021-03-31")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_options_for_corrections(spark, t):
+    exact = DIM.supplier_info(t.product_supplier, t.product_brand, t.product, exact_count=True)
+    assert {r.supplier_id: r.number_of_product for r in exact.collect()}[3] == 0
+    filled = V.availability_long(t.product_range, t.scanned_gap, t.product, t.category, t.stores,
+                                 t.city, "2021-01-01", "2021-01-03", "d", "dep1", fill_no_gap=True)
+    got = {(r.ObjectName, r.period): r.availability for r in filled.collect()}
+    assert got[("Food", "2021-01-03")] == D("100.00")
+    from shelfwise.operators import quality as Q
+    from shelfwise.schemas import TABLES
+    from tests.small_tables import ROWS
+    lines = spark.createDataFrame(ROWS["sales_detail"] + [(9, 1, 1, 1, D("100.0000"), D("5.0000"), None)],
+                                  TABLES["sales_detail"])
+    assert Q.check_expression({"sales_detail": lines}).count() == 0
+    assert Q.check_expression({"sales_detail": lines}, discount_is_fraction=True).count() == 1
