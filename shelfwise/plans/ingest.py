@@ -110,11 +110,16 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
     # Parse and check every line once; outcomes and stored lines both read it.
     checked = checked_lines(distinct_baskets(fresh), product).checkpoint(eager=True)
     outcomes = basket_outcomes(fresh, product, stores, checked).checkpoint(eager=True)
-    heads_before = sales_header.select("sales_id").unionByName(store.headers().select("sales_id"))
-    lines_before = sales_detail.select("detail_id").unionByName(store.lines().select("detail_id"))
+    # The highest ids so far travel with the commit markers, so a batch never
+    # rescans the stored receipts; only the first batch reads the base tables.
+    high = store.last_meta()
+    if high:
+        top_sales, top_detail = int(high["max_sales_id"]), int(high["max_detail_id"])
+    else:
+        top_sales = max(max_id(sales_header, "sales_id"), max_id(store.headers(), "sales_id"))
+        top_detail = max(max_id(sales_detail, "detail_id"), max_id(store.lines(), "detail_id"))
     lines = accepted_lines(fresh, product, stores, outcomes, checked)
-    stored = assign_receipt_ids(lines, max_id(heads_before, "sales_id"),
-                                max_id(lines_before, "detail_id"))
+    stored = assign_receipt_ids(lines, top_sales, top_detail)
     store.write(batch, "receipt_lines", stored.select(*STORED_LINE_COLS, "detail_id"))
     stored = store.spark.read.schema(RECEIPT_LINES).parquet(store.path(batch, "receipt_lines"))
 
@@ -134,5 +139,7 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
     store.write(batch, "sales_detail", detail_rows)
     store.write(batch, "rejects", rejects)
     store.write(batch, "ledger", ledger)
-    store.commit(batch)
+    tops = stored.agg(F.max("sales_id"), F.max("detail_id")).first()
+    store.commit(batch, {"max_sales_id": tops[0] or top_sales,
+                         "max_detail_id": tops[1] or top_detail})
     return store.spark.read.schema(RECEIPT_LINES).parquet(store.path(batch, "receipt_lines"))

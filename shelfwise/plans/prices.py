@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.operators.audit import audit_rows, changes
 from shelfwise.operators.keys import max_id
@@ -29,12 +30,15 @@ def merged_prices(current: DataFrame, upserts: DataFrame, deletes: DataFrame) ->
 def append_audit(audit: BatchStore, rows_fn, batch: int | None = None) -> DataFrame:
     """Append audit rows built by ``rows_fn(start_after)`` as one committed batch."""
     batch = audit.next_batch() if batch is None else int(batch)
-    existing = audit.read("audit_log", AUDIT_LOG)
     if audit.is_committed(batch):
-        return existing.limit(0)
-    rows = rows_fn(max_id(existing, "Auditlog_id"))
-    audit.write(batch, "audit_log", rows)
-    audit.commit(batch)
+        return audit.read("audit_log", AUDIT_LOG).limit(0)
+    high = audit.last_meta()
+    start = int(high["max_audit_id"]) if high else \
+        max_id(audit.read("audit_log", AUDIT_LOG), "Auditlog_id")
+    audit.write(batch, "audit_log", rows_fn(start))
+    top = audit.spark.read.schema(AUDIT_LOG).parquet(audit.path(batch, "audit_log")) \
+        .agg(F.max("Auditlog_id")).first()[0]
+    audit.commit(batch, {"max_audit_id": top or start})
     return audit.spark.read.schema(AUDIT_LOG).parquet(audit.path(batch, "audit_log"))
 
 

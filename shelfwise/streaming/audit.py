@@ -160,9 +160,13 @@ def start_audit_stream(spark: SparkSession, source_dir: str, audit: BatchStore,
         if audit.is_committed(batch):
             return
         local_time, utc_time = clock()
-        start = max_id(audit.read("audit_log", AUDIT_LOG), "Auditlog_id")
+        high = audit.last_meta()
+        start = int(high["max_audit_id"]) if high else \
+            max_id(audit.read("audit_log", AUDIT_LOG), "Auditlog_id")
         audit.write(batch, "audit_log", audit_records(batch_df, user, local_time, utc_time, start))
-        audit.commit(batch)
+        top = audit.spark.read.schema(AUDIT_LOG).parquet(audit.path(batch, "audit_log")) \
+            .agg(F.max("Auditlog_id")).first()[0]
+        audit.commit(batch, {"max_audit_id": top or start})
 
     writer = compared.writeStream.foreachBatch(each_batch).option("checkpointLocation",
                                                                   checkpoint_dir)
