@@ -161,6 +161,15 @@ def sales_by_period_long_from_layout(spark: SparkSession, data_dir: str, layout_
                                   t.category, t.stores, t.city, start, end, grain, dimension)
 
 
+def sales_by_period_long_layout(spark: SparkSession, data_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Lay the facts out by month, then run the weekly dep3 report over the layout."""
+    out_dir = out_dir or run_dir(spark, "sales_by_period_long_layout")
+    layout.write_by_month(Tables(spark, data_dir).sales_header,
+                          Tables(spark, data_dir).sales_detail, out_dir)
+    return sales_by_period_long_from_layout(spark, data_dir, out_dir)
+
+
 def sales_by_period(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
                     end: str = WINDOW_END, grain: str = "w", dimension: str = "dep3",
                     measure: str = "unit") -> DataFrame:
