@@ -14,47 +14,69 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from shelfwise.llm.secrets import rank_file, vocabulary
 from shelfwise.llm.shared import saved, saved_table
+from shelfwise.llm.text_arrays import EXACT, hash_spans, small_slices, text_bytes
 
-#: Words whose ids a task remembers; when full, the memory starts anew.
-REMEMBERED_WORDS = 400_000
+ONE_SPACE = np.arange(256) == 32
 
 
-class WordIds(dict):
-    """Ids of words that follow a space, encoded once each."""
+@lru_cache(maxsize=2)
+def begins_with_space(encoding: tiktoken.Encoding) -> np.ndarray:
+    """For every id, whether its bytes begin with a space."""
+    return np.array([encoding.decode_bytes([i])[:1] == b" "
+                     for i in range(encoding.max_token_value + 1)])
 
-    def __init__(self, encoding) -> None:
-        super().__init__()
-        self.encode = encoding.encode_ordinary
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self[word] = self.encode(" " + word)
-        return ids
+def token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> Iterator[np.ndarray]:
+    """The ids of whole texts; strings that spell special tokens are ordinary text.
 
-
-def token_ids(text: str | None, known: WordIds) -> np.ndarray:
-    """The ids of a whole text; strings that spell special tokens are ordinary text.
-
-    The vocabulary never joins characters across a space that stands between two
-    other characters, so words are looked up one at a time; texts with runs of
-    spaces are encoded whole.
+    The vocabulary never joins characters across a single space, so every distinct word
+    with its space is encoded once for all texts.  Texts with runs of spaces, or a space
+    at an end, are encoded whole.
     """
-    if not text:
-        return np.zeros(0, np.uint32)
-    first, *words = text.split(" ")
-    if not first or "" in words:
-        return np.array(known.encode(text), np.uint32)
-    ids = chain(known.encode(first), chain.from_iterable(map(known.__getitem__, words)))
-    return np.fromiter(ids, np.uint32)
+    raw, at = text_bytes(texts)
+    hashes, firsts, begins, ends = hash_spans(raw, at, ONE_SPACE, EXACT)
+    spaces = np.diff(np.searchsorted(np.flatnonzero(raw == 32), at))
+    plain = spaces == np.diff(firsts) - 1
+    opening = firsts[:-1][plain]
+    hashes[opening] ^= np.uint64(0x5851F42D4C957F2D)  # a text's first word has no space
+    _, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
+    unspaced = np.isin(sample, opening)
+    memory = raw.tobytes()
+    spelled = list(map(memory.__getitem__, map(slice, begins[sample].tolist(),
+                                               ends[sample].tolist())))
+    later = np.flatnonzero(~unspaced)
+    joined = b" ".join([b"", *(spelled[i] for i in later.tolist())]).decode()
+    ids = np.array(encoding.encode_ordinary(joined), np.uint32)
+    starts = np.flatnonzero(begins_with_space(encoding)[ids])
+    if len(starts) != len(later):
+        raise ValueError("the vocabulary joins words across a space")
+    alone = [encoding.encode_ordinary(spelled[i].decode()) for i in np.flatnonzero(unspaced).tolist()]
+    length, place = np.zeros(len(sample), np.int32), np.zeros(len(sample), np.int32)
+    length[later], place[later] = np.diff(np.append(starts, len(ids))), starts
+    length[unspaced] = [len(own) for own in alone]
+    place[unspaced] = len(ids) + np.cumsum(length[unspaced]) - length[unspaced]
+    ids = np.concatenate([ids, *(np.array(own, np.uint32) for own in alone)])
+    sizes = length[word]
+    ends_at = np.cumsum(sizes, dtype=np.int64)
+    flat = ids[np.repeat((place[word] - (ends_at - sizes)).astype(np.int32), sizes)
+               + np.arange(sizes.sum(), dtype=np.int32)]
+    ends_at = np.append(0, ends_at)
+    for i, whole in enumerate(~plain):
+        if whole:
+            yield np.array(encoding.encode_ordinary(memory[at[i]:at[i + 1]].decode()), np.uint32)
+        else:
+            yield flat[ends_at[firsts[i]]:ends_at[firsts[i + 1]]]
 
 
 def token_pieces(docs: DataFrame, size: int = 1024, end_id: int = 0, key: str = "doc_id",
@@ -69,41 +91,26 @@ def token_pieces(docs: DataFrame, size: int = 1024, end_id: int = 0, key: str =
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "part", "place"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(vocabulary(ranks))
-        part, places = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for batch in batches:
-            owner, starts, lengths, sums, totals, order, tokens = [], [], [], [], [], [], []
-
-            def flush(batch=batch, owner=owner, starts=starts, lengths=lengths, sums=sums,
-                      totals=totals, order=order, tokens=tokens) -> pa.RecordBatch:
-                columns = [batch.column("id").take(pa.array(owner, pa.int64())),
-                           *(pa.array(x, pa.int64()) for x in
-                             (starts, lengths, sums, totals, [part] * len(owner), order))]
+        encoding = vocabulary(ranks)
+        part, places = TaskContext.get().partitionId(), [0] * (size + 1)
+        for whole in batches:
+            for batch in small_slices(whole, "packed", 8 << 20):
+                rows: list[tuple] = []
+                tokens: list[np.ndarray] = []
+                for row, ids in enumerate(token_ids(batch.column("packed"), encoding)):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    for start in range(0, len(ids), size):
+                        piece = ids[start:start + size]
+                        rows.append((row, start, len(piece), zlib.crc32(piece), len(ids), part,
+                                     places[len(piece)]))
+                        places[len(piece)] += 1
+                        if with_ids:
+                            tokens.append(piece.astype(np.int32))
+                owner, *numbers = np.array(rows, np.int64).T
+                columns = [batch.column("id").take(pa.array(owner)), *map(pa.array, numbers)]
                 if with_ids:
                     columns.append(pa.array(tokens, pa.list_(pa.int32())))
-                out = pa.RecordBatch.from_arrays(columns, names + ["ids"] * with_ids)
-                for rows in (owner, starts, lengths, sums, totals, order, tokens):
-                    rows.clear()
-                return out
-
-            for row, value in enumerate(batch.column("packed")):
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                ids = np.append(token_ids(value.as_py(), known), np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(ids), size):
-                    piece = ids[start:start + size]
-                    owner.append(row)
-                    starts.append(start)
-                    lengths.append(len(piece))
-                    sums.append(zlib.crc32(piece.tobytes()))
-                    totals.append(len(ids))
-                    order.append(int(places[len(piece)]))
-                    places[len(piece)] += 1
-                    if with_ids:
-                        tokens.append(piece.astype(np.int32))
-                if len(owner) >= 4096:
-                    yield flush()
-            yield flush()
+                yield pa.RecordBatch.from_arrays(columns, names + ["ids"] * with_ids)
 
     kind = docs.schema[key].dataType.simpleString()
     schema = (f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "

@@ -29,8 +29,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_CODES[65:91] = _CODES[97:123]
+EXACT = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+FOLDED = EXACT.copy()
+FOLDED[65:91] = FOLDED[97:123]
 _BASE = 0xD6E8FEB86659FD93
 _PLACES = mixed(np.arange(301, 301 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
@@ -60,16 +61,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one more than texts)."""
-    raw, at = text_bytes(texts)
-    firsts, hashes, seen, start = np.zeros(len(at), np.int64), [], 0, 0
+    hashes, firsts, _, _ = hash_spans(*text_bytes(texts))
+    return hashes, firsts
+
+
+def hash_spans(raw: np.ndarray, at: np.ndarray, breaks: np.ndarray = SPACES,
+               codes: np.ndarray = FOLDED) -> tuple[np.ndarray, ...]:
+    """Hashes, texts' first words, and the begins and ends (exclusive) of the runs of bytes
+    that are not in ``breaks``; bytes of one code are alike."""
+    firsts, hashes, spans, seen, start = np.zeros(len(at), np.int64), [], [], 0, 0
     filled = 0
     while start < len(raw):
         stop = min(len(raw), start + BLOCK)
-        while stop < len(raw) and not SPACES[raw[stop - 1]]:  # never cut a word
-            back = np.flatnonzero(SPACES[raw[start:stop]]) if stop - start <= BLOCK else ()
+        while stop < len(raw) and not breaks[raw[stop - 1]]:  # never cut a word
+            back = np.flatnonzero(breaks[raw[start:stop]]) if stop - start <= BLOCK else ()
             stop = start + int(back[-1]) + 1 if len(back) else min(len(raw), 2 * stop - start)
         block = raw[start:stop]
-        ink = ~SPACES[block]
+        ink = ~breaks[block]
         low, high = np.searchsorted(at, [start, stop], "left")
         cuts = at[low:high] - start
         begins = ink.copy()
@@ -83,13 +91,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ends[before] = ink[before]
         ends = np.flatnonzero(ends)
         up, down = _powers(1 << max(20, (len(block) - 1).bit_length()))
-        sums = np.cumsum(_CODES[block] * up[:len(block)], dtype=np.uint64)
+        sums = np.cumsum(codes[block] * up[:len(block)], dtype=np.uint64)
         whole = sums[ends] - np.where(begins > 0, sums[begins - 1], np.uint64(0))
         hashes.append(mixed(whole * down[begins] + (ends - begins).astype(np.uint64)))
+        spans.append((begins + start, ends + start + 1))
         firsts[low:high] = seen + np.searchsorted(begins, at[low:high] - start)
         filled, seen, start = high, seen + len(begins), stop
     firsts[filled:] = seen
-    return (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)), firsts
+    if not hashes:
+        return np.zeros(0, np.uint64), firsts, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    begins, ends = (np.concatenate(part) for part in zip(*spans, strict=True))
+    return np.concatenate(hashes), firsts, begins, ends
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:

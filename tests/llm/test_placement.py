@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shelfwise.llm import packing, queries, sharding
@@ -17,9 +18,10 @@ def test_ids_equal_the_full_tokenizer(spark, sf001):
               "it's we'll 'tis", "<|endoftext|> plain", "\U0001F600 \U0001F600", "a\n b", "\n", "a  "]
     full = Tokenizer.from_file(packing.tokenizer_file())
     full.encode_special_tokens = True
-    known = packing.WordIds(packing.vocabulary(packing.rank_file()))
-    for text, found in zip(texts, full.encode_batch(texts, add_special_tokens=False), strict=True):
-        assert packing.token_ids(text, known).tolist() == found.ids, text[:50]
+    encoding = packing.vocabulary(packing.rank_file())
+    expected = full.encode_batch(texts, add_special_tokens=False)
+    for text, ids, found in zip(texts, packing.token_ids(pa.array(texts), encoding), expected, strict=True):
+        assert ids.tolist() == found.ids, text[:50]
 
 
 def check_packed(rows, texts, size):
