@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, packing, quality_rules, secrets, sharding
+from shelfwise.llm import decontamination, packing, quality_rules, secrets, sharding, similarity_join
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,8 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return (sharding.shard_documents(table(spark, data_dir, "documents"))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-copy group of every document."""
+    return similarity_join.similar_groups(table(spark, data_dir, "documents"))
