@@ -171,16 +171,28 @@ def rejected_by(rules: list[list[tuple[str, str, float]]]) -> Column:
     return verdict
 
 
+def judged(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> DataFrame:
+    """``docs`` columns, the counts, base_failed, rule and kept; computed once."""
+    counted = saved(with_text_counts(docs.select(F.col(key).alias("_id"), text), text).drop(text))
+    known = labels.select(F.col(key).alias("_id"), (F.col(label) == 0).alias("_bad"))
+    rules = learn_rules(features(counted.join(known, "_id")), "_bad", "_id")
+    return (features(counted.withColumn("base_failed", fails_basics()))
+            .withColumn("rule", rejected_by(rules))
+            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "quality") -> DataFrame:
     """One row per document: key, the counts, base_failed, rule and kept.
 
     ``labels`` has the key and a 0/1 quality for some documents; a null key has no label.
     """
-    counted = saved(with_text_counts(docs.select(F.col(key).alias("_id"), text), text).drop(text))
-    known = labels.select(F.col(key).alias("_id"), (F.col(label) == 0).alias("_bad"))
-    rules = learn_rules(features(counted.join(known, "_id")), "_bad", "_id")
-    return (features(counted.withColumn("base_failed", fails_basics()))
-            .withColumn("rule", rejected_by(rules))
-            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
-            .select(F.col("_id").alias(key), *COUNTS, "base_failed", "kept", "rule"))
+    return judged(docs, labels, key, text, label).select(
+        F.col("_id").alias(key), *COUNTS, "base_failed", "kept", "rule")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                   label: str = "quality") -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns."""
+    bad = judged(docs, labels, key, text, label).where("not kept").select(F.col("_id").alias(key))
+    return docs.join(bad, key, "left_anti").select(docs.columns)
