@@ -20,11 +20,9 @@ def spark():
     session = build_session(
         "shelfwise-tests", master="local[*]",
         extra={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false",
-               "spark.ui.showConsoleProgress": "false"})
+               "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g",
+               "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
