@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, packing, quality_rules, secrets, sharding, similarity_join
+from shelfwise.llm import (
+    decontamination,
+    language_model,
+    packing,
+    personal_data,
+    quality_rules,
+    secrets,
+    sharding,
+    similarity_join,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +73,20 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of every document."""
     return similarity_join.similar_groups(table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibrated toxicity of every document."""
+    return toxicity.score_toxicity(table(spark, data_dir, "documents"),
+                                   table(spark, data_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document."""
+    return span_digests(personal_data.find_personal_data(table(spark, data_dir, "documents")),
+                        ("email", "ip", "card", "phone"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a class bigram model."""
+    return language_model.score_texts(table(spark, data_dir, "documents"))
