@@ -11,6 +11,7 @@ from shelfwise.llm import (
     packing,
     personal_data,
     quality_rules,
+    repeated_passages,
     secrets,
     sharding,
     similarity_join,
@@ -75,6 +76,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_join.similar_groups(table(spark, data_dir, "documents"))
 
 
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand elsewhere too."""
+    cut = repeated_passages.without_repeats(table(spark, data_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated toxicity of every document."""
     return toxicity.score_toxicity(table(spark, data_dir, "documents"),

@@ -37,7 +37,9 @@ _PLACES = mixed(np.arange(301, 301 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash base's powers and their inverses: (sums[e] - sums[s]) * inverse[s] is the
+    hash of bytes s to e, wherever they stand."""
     both = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         steps = np.full(size, base, np.uint64)
@@ -90,7 +92,7 @@ def hash_spans(raw: np.ndarray, at: np.ndarray, breaks: np.ndarray = SPACES,
         before = cuts[cuts > 0] - 1
         ends[before] = ink[before]
         ends = np.flatnonzero(ends)
-        up, down = _powers(1 << max(20, (len(block) - 1).bit_length()))
+        up, down = powers(1 << max(20, (len(block) - 1).bit_length()))
         sums = np.cumsum(codes[block] * up[:len(block)], dtype=np.uint64)
         whole = sums[ends] - np.where(begins > 0, sums[begins - 1], np.uint64(0))
         hashes.append(mixed(whole * down[begins] + (ends - begins).astype(np.uint64)))
