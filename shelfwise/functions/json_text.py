@@ -3,8 +3,8 @@
 A basket is read only when its text is one strict JSON object or array
 (surrounding white space allowed, no trailing text, single quotes and bare
 scalars refused).  Validation and parsing use Spark's variant type: the text
-is wrapped as ``[text,0]``, which parses to exactly two elements only when
-``text`` is a single complete JSON value.  A bare object is a one-line basket.
+is wrapped as ``[text,hash]``, whose second element is the text's own hash only
+when ``text`` is a single complete JSON value.  A bare object is a one-line basket.
 Line fields are read as numbers or numeric strings; anything else is empty.
 """
 
@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 
 def json_is_valid(text: Column | str) -> Column:
@@ -32,7 +32,7 @@ def json_is_valid(text: Column | str) -> Column:
     t = _col(text)
     w = _wrapped(t)
     starts = t.rlike(r"^[ \t\r\n]*[\[{]")
-    complete = (F.try_variant_get(w, "$[1]", "int") == F.lit(0)) & \
+    complete = (F.try_variant_get(w, "$[1]", "long") == F.xxhash64(t)) & \
         F.try_variant_get(w, "$[2]", "variant").isNull()
     return F.when(t.isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(starts & complete, F.lit(False)))

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 def text_key(col: Column | str) -> Column:
     """Folded comparison key: trailing blanks removed, case folded.
 
-    Upper- then lower-casing applies the full Unicode case mappings (so
-    ``ß`` and ``SS`` meet), which makes the key unchanged by upper-casing.
+    Lower, upper and lower again applies the full Unicode case mappings, so ``ß``,
+    ``ẞ`` and ``SS`` meet.  The trims between them keep the optimizer from taking
+    two case changes for one.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.upper(F.rtrim(c)))
+    return F.lower(F.rtrim(F.upper(F.rtrim(F.lower(c)))))
 
 
 def flag_is(col: Column | str, value: str) -> Column:

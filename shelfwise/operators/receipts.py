@@ -185,7 +185,7 @@ def receipt_baskets(sales_header: DataFrame, sales_detail: DataFrame) -> DataFra
     Lines are ordered by ``detail_id``; prices keep their 4 places and empty
     fields are left out.  A receipt without lines has no basket.
     """
-    lines = (sales_detail.dropDuplicates(["detail_id"])
+    lines = (sales_detail.repartition("sales_id").dropDuplicates(["sales_id", "detail_id"])
              .groupBy("sales_id")
              .agg(F.array_sort(F.collect_list(F.struct(
                  "detail_id", "product_id", "unit", "unit_price",

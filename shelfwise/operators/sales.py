@@ -44,6 +44,7 @@ def _header_lines(sales_header: DataFrame, sales_detail: DataFrame,
 def receipt_totals(sales_header: DataFrame, sales_detail: DataFrame) -> DataFrame:
     """Per distinct receipt: its number of lines and the rounded sum of their values."""
     lines = (sales_detail.select("sales_id", "detail_id", line_value().alias("v"))
+             .repartition("sales_id")  # one shuffle serves copies, sums and the join
              .dropDuplicates(["sales_id", "detail_id"])
              .groupBy("sales_id")
              .agg(F.count(F.lit(1)).alias("lines"), F.sum("v").alias("v")))

@@ -90,17 +90,18 @@ class ReceiptStore(BatchStore):
 
 def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
                  stores: DataFrame, sales_header: DataFrame, sales_detail: DataFrame,
-                 batch: int | None = None, loaded_at: dt.datetime | None = None,
+                 source: str | None = None, loaded_at: dt.datetime | None = None,
                  exclude_seen: bool = True) -> DataFrame:
     """Ingest the baskets not yet in the ledger as one batch; returns its stored lines.
 
     ``sales_header`` and ``sales_detail`` are the receipts stored before the
     store's own batches; new ids continue after both.  ``exclude_seen``
     drops baskets already in the ledger; a stream that removes repeats with
-    its own state can skip that join.
+    its own state can skip that join.  Work already committed under the same
+    ``source`` is not stored again.
     """
-    batch = store.next_batch() if batch is None else int(batch)
-    if store.is_committed(batch):
+    batch = store.start(source=source)
+    if batch is None:
         return store.lines().limit(0)
     loaded_at = loaded_at or dt.datetime.now()
     fresh = baskets

@@ -27,10 +27,13 @@ def merged_prices(current: DataFrame, upserts: DataFrame, deletes: DataFrame) ->
     return kept.unionByName(upserts.select(*keys, "price"))
 
 
-def append_audit(audit: BatchStore, rows_fn, batch: int | None = None) -> DataFrame:
-    """Append audit rows built by ``rows_fn(start_after)`` as one committed batch."""
-    batch = audit.next_batch() if batch is None else int(batch)
-    if audit.is_committed(batch):
+def append_audit(audit: BatchStore, rows_fn, source: str | None = None) -> DataFrame:
+    """Append audit rows built by ``rows_fn(start_after)`` as one committed batch.
+
+    What is committed under the same ``source`` is not appended again.
+    """
+    batch = audit.start(source=source)
+    if batch is None:
         return audit.read("audit_log", AUDIT_LOG).limit(0)
     high = audit.last_meta()
     start = int(high["max_audit_id"]) if high else \
@@ -45,13 +48,18 @@ def append_audit(audit: BatchStore, rows_fn, batch: int | None = None) -> DataFr
 def merge_price_changes(tables: TableStore, audit: BatchStore, upserts: DataFrame,
                         deletes: DataFrame, product: DataFrame, user: str,
                         local_time: dt.datetime, utc_time: dt.datetime) -> DataFrame:
-    """Apply the changes to the stored ``product_price`` and audit them; returns the table."""
+    """Apply the changes to the stored ``product_price`` and audit them; returns the table.
+
+    The audit batch is named for the table's version, which only publishing moves on, so a
+    run repeated after a stop between the two audits nothing twice.
+    """
     current = tables.current("product_price", TABLES["product_price"])
     new = merged_prices(current, upserts, deletes).checkpoint(eager=True)
     ch = changes(current, new, ["product_id", "country_id"], ["product_id", "country_id", "price"])
     if ch.limit(1).count() == 0:
         return current
     append_audit(audit, lambda start: audit_rows(
-        current, new, product, product, user, local_time, utc_time, start))
+        current, new, product, product, user, local_time, utc_time, start),
+        source=f"product_price#{tables.versions().get('product_price', 0)}")
     tables.publish("product_price", new)
     return tables.current("product_price", TABLES["product_price"])

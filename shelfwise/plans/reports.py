@@ -19,14 +19,9 @@ from shelfwise.operators.sales import sales_by_period_long
 from shelfwise.sources.tables import Tables
 
 MEASURES = ("unit", "value")
-MAX_PERIOD_COLUMNS = 4000
 
 
 def _pivot(long_df: DataFrame, measure: str, periods: list[str]) -> DataFrame:
-    if len(periods) > MAX_PERIOD_COLUMNS:
-        raise ValueError(
-            f"{len(periods)} period columns exceed {MAX_PERIOD_COLUMNS}; "
-            "use a coarser grain or the long form")
     wide = long_df.groupBy("ObjectName").pivot("period", periods).agg(F.first(measure))
     return wide.orderBy(hungarian("ObjectName"), F.col("ObjectName"))
 

@@ -31,6 +31,7 @@ from shelfwise.operators.audit import AUDITED, audit_context
 from shelfwise.operators.keys import fixed_layout, max_id, number_rows
 from shelfwise.schemas import AUDIT_LOG
 from shelfwise.sources.batches import BatchStore
+from shelfwise.streaming.receipts import each_batch_once, file_stream
 
 CHANGE_FILE = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("product_id", T.LongType()),
@@ -134,7 +135,7 @@ def audit_records(changes: DataFrame, user: str, local_time: dt.datetime,
 def start_audit_stream(spark: SparkSession, source_dir: str, audit: BatchStore,
                        before_price: DataFrame, before_product: DataFrame, user: str,
                        checkpoint_dir: str, clock: Callable[[], tuple[dt.datetime, dt.datetime]]
-                       | None = None, files_per_batch: int = 1,
+                       | None = None, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start auditing the change stream into ``audit``; state lives in the checkpoint."""
     if clock is None:
@@ -146,8 +147,7 @@ def start_audit_stream(spark: SparkSession, source_dir: str, audit: BatchStore,
     # package installed: ship this module's code with the function.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     snap = snapshot_images(before_price, before_product)
-    stream = (spark.readStream.schema(CHANGE_FILE).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+    stream = file_stream(spark, CHANGE_FILE, source_dir, files_per_batch)
     joined = stream.join(
         snap, (stream["table_name"] == snap["s_table_name"])
         & (stream["product_id"] == snap["s_product_id"])
@@ -155,20 +155,19 @@ def start_audit_stream(spark: SparkSession, source_dir: str, audit: BatchStore,
     compared = joined.groupBy(*KEY_COLS).applyInPandasWithState(
         track_images, CHANGE_OUT, IMAGE, "append", GroupStateTimeout.NoTimeout)
 
-    def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_id + 1
-        if audit.is_committed(batch):
-            return
+    def store_batch(rows: DataFrame, name: str) -> None:
+        batch = audit.start(source=name)
         local_time, utc_time = clock()
         high = audit.last_meta()
         start = int(high["max_audit_id"]) if high else \
             max_id(audit.read("audit_log", AUDIT_LOG), "Auditlog_id")
-        audit.write(batch, "audit_log", audit_records(batch_df, user, local_time, utc_time, start))
+        audit.write(batch, "audit_log", audit_records(rows, user, local_time, utc_time, start))
         top = audit.spark.read.schema(AUDIT_LOG).parquet(audit.path(batch, "audit_log")) \
             .agg(F.max("Auditlog_id")).first()[0]
         audit.commit(batch, {"max_audit_id": top or start})
 
-    writer = compared.writeStream.foreachBatch(each_batch).option("checkpointLocation",
-                                                                  checkpoint_dir)
+    writer = compared.writeStream.foreachBatch(
+        each_batch_once(audit, checkpoint_dir, store_batch)).option(
+        "checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -10,6 +10,8 @@ restart is recognised as already committed and adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,33 +29,62 @@ TOTALS_PART = T.StructType([
     T.StructField("units", T.LongType()), T.StructField("value", T.DecimalType(38, 8))])
 
 
-def basket_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def basket_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Basket files as a stream, oldest file first, repeats of a message removed."""
-    return (spark.readStream.schema(TABLES["baskets"])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir)
+    return (file_stream(spark, TABLES["baskets"], source_dir, files_per_batch)
             .dropDuplicates(["basket_id"]))
 
 
+def file_stream(spark: SparkSession, schema: T.StructType, source_dir: str,
+                files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files as a stream; all new files at once unless a number is given."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
+
+
+def each_batch_once(store: BatchStore, source: str, store_batch: Callable[[DataFrame, str], None]
+                    ) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that stores every batch of a stream once.
+
+    A stop between the store's marker and the stream's own commit makes the stream
+    repeat the batch.  Its rows are then only computed, since the stream's state must
+    advance with every batch, and not stored.
+    """
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        name = f"{source}#{batch_id}"
+        if store.markers().where(F.col("source") == name).count():
+            rows.write.format("noop").mode("overwrite").save()
+            return
+        rows = rows.persist()
+        try:
+            store_batch(rows, name)
+        finally:
+            rows.unpersist()
+
+    return handle
+
+
 def start_receipt_stream(spark: SparkSession, source_dir: str, store: ReceiptStore,
                          product: DataFrame, stores: DataFrame, sales_header: DataFrame,
                          sales_detail: DataFrame, checkpoint_dir: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start ingesting the basket stream into ``store``; progress lives in the checkpoint."""
 
-    def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        ingest_batch(store, batch_df, product, stores, sales_header, sales_detail,
-                     batch=batch_id + 1, exclude_seen=False)
+    def store_batch(rows: DataFrame, name: str) -> None:
+        ingest_batch(store, rows, product, stores, sales_header, sales_detail,
+                     source=name, exclude_seen=False)
 
     writer = (basket_stream(spark, source_dir, files_per_batch).writeStream
-              .foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir))
+              .foreachBatch(each_batch_once(store, checkpoint_dir, store_batch)).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def start_sales_totals_stream(spark: SparkSession, source_dir: str, totals: BatchStore,
                               product: DataFrame, stores: DataFrame, checkpoint_dir: str,
-                              files_per_batch: int = 1,
+                              files_per_batch: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
     """Keep receipt, line, unit and value totals per store and day from the stream.
 
@@ -62,11 +93,9 @@ def start_sales_totals_stream(spark: SparkSession, source_dir: str, totals: Batc
     batch is never counted twice.
     """
 
-    def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_id + 1
-        if totals.is_committed(batch):
-            return
-        lines = accepted_lines(batch_df, product, stores)
+    def store_batch(rows: DataFrame, name: str) -> None:
+        batch = totals.start(source=name)
+        lines = accepted_lines(rows, product, stores)
         part = (lines.groupBy("stores_id", "sales_date")
                 .agg(F.countDistinct("basket_id").alias("receipts"),
                      F.count(F.lit(1)).alias("lines"),
@@ -76,7 +105,8 @@ def start_sales_totals_stream(spark: SparkSession, source_dir: str, totals: Batc
         totals.commit(batch)
 
     writer = (basket_stream(spark, source_dir, files_per_batch).writeStream
-              .foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir))
+              .foreachBatch(each_batch_once(totals, checkpoint_dir, store_batch))
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
