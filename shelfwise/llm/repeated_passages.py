@@ -8,6 +8,9 @@ and those of all together (the hull) are hashed.  A core that stands once rules
 starts out, and a hull that stands twice settles all of them; only groups between the
 two are looked at again in smaller parts, at last start by start.  So the table has a
 row for some 64 bytes of text, and rows for single bytes only at the ends of repeats.
+
+Groups are counted in each slice of texts before they are shuffled, so a passage that
+stands in very many documents sends two rows per slice to the task that counts it.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shared import saved
+from shelfwise.llm.shared import saved_table
 from shelfwise.llm.similarity_join import SIEVE_BITS, bit_table
 from shelfwise.llm.text_arrays import EXACT, mixed, powers, small_slices, text_bytes
 
@@ -77,9 +81,36 @@ def passage_groups(texts: pa.Array, width: int, parent: int | None, sieve: np.nd
     return row, first - at[row], last - at[row], core(part, width).view(np.int64), hull.view(np.int64)
 
 
+def counted_in_slice(doc: np.ndarray, first: np.ndarray, last: np.ndarray, core: np.ndarray,
+                     hull: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Thin out the groups whose core stands three times or more in one slice of texts.
+
+    Two of them stay to be counted with those of other slices.  If all their hulls are
+    equal, the others are settled, and get keys of their own in place of the core.  If not,
+    the others go, and the core is open: its smaller parts will find them again.
+    Returns the columns, whether a group is settled, and whether its core is open.
+    """
+    order = np.lexsort((hull, core))
+    ranked = core[order]
+    begins = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]][:len(core)])
+    sizes = np.diff(np.append(begins, len(core)))
+    begins, ends = order[begins], order[begins + sizes - 1]
+    alike, extra = np.zeros(len(core), bool), np.zeros(len(core), bool)
+    alike[order] = np.repeat(hull[begins] == hull[ends], sizes)
+    extra[order] = np.repeat(sizes > 2, sizes)
+    is_open = extra & ~alike
+    extra[begins] = extra[ends] = False
+    settled = extra & alike
+    own = mixed(doc.view(np.uint64) ^ mixed(first.view(np.uint64))).view(np.int64)
+    stays = ~extra | settled
+    return tuple(x[stays] for x in (doc, first, last, np.where(settled, own, core), hull,
+                                    settled, is_open))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, spans) with the repeated passages' byte spans; ``docs`` has doc and text."""
     found, parent, sieve = None, None, None
+    names = ["doc", "first", "last", "core", "hull", "known", "forced"]
     for width in WIDTHS:
         shared = docs.sparkSession.sparkContext.broadcast(sieve)
 
@@ -88,21 +119,40 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for whole in batches:
                 for batch in small_slices(whole, "text", 2 << 20):
                     row, *columns = passage_groups(batch.column("text"), width, parent, shared.value)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc").take(pa.array(row)), *map(pa.array, columns)],
-                        ["doc", "first", "last", "core", "hull"])
+                    columns = counted_in_slice(batch.column("doc").to_numpy()[row], *columns)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
 
-        groups = docs.mapInArrow(read, "doc long, first long, last long, core long, hull long")
+        groups = docs.mapInArrow(read, "doc long, first long, last long, core long, hull long, "
+                                       "known boolean, forced boolean")
         core, hull = Window.partitionBy("core"), Window.partitionBy("core", "hull")
-        groups = saved(groups.withColumn("n", F.count("*").over(core)).where("n > 1")
-                       .withColumn("settled", F.count("*").over(hull) > 1)
-                       .withColumn("open", ~F.every("settled").over(core))
-                       .select("doc", "first", "last", "core", "settled", "open"))
+        groups = saved_table(groups.withColumn("n", F.count("*").over(core)).where("n > 1 or known")
+                             .withColumn("settled", F.col("known") | (F.count("*").over(hull) > 1))
+                             .withColumn("open", F.some(F.col("forced") | ~F.col("settled")).over(core))
+                             .select("doc", "first", "last", "core", "settled", "open"))
         spans = groups.where("settled").select("doc", "first", (F.col("last") + SIZE).alias("end"))
         found = spans if found is None else found.union(spans)
         place = F.expr(f"pmod(core, {SIEVE_BITS})")  # the low bits, whatever the sign
         sieve, parent = bit_table(groups.where("open").select(place.alias("place"))), width
-    return found.groupBy("doc").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    return found.groupBy("doc").agg(F.collect_list("first").alias("firsts"),
+                                    F.collect_list("end").alias("ends"))
+
+
+def cut_out(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> list[pa.Array]:
+    """n_bytes, n_removed, n_spans and the kept bytes of texts without their lists of spans."""
+    raw, at = text_bytes(texts)
+    spans = pc.fill_null(pc.list_value_length(firsts), 0).to_numpy(zero_copy_only=False)
+    start = np.repeat(at[:-1], spans)
+    change = np.bincount(start + firsts.flatten().to_numpy(), minlength=len(raw) + 1)
+    change -= np.bincount(start + ends.flatten().to_numpy(), minlength=len(raw) + 1)
+    covered = np.cumsum(change[:-1]) > 0
+    begins = covered.copy()
+    begins[1:] &= ~covered[:-1]
+    opening = at[:-1][at[:-1] < len(raw)]
+    begins[opening] = covered[opening]
+    removed, runs = (np.append(0, np.cumsum(x))[at] for x in (covered, begins))
+    kept = pa.Array.from_buffers(pa.large_binary(), len(texts), [
+        None, pa.py_buffer((at - removed).astype(np.int64)), pa.py_buffer(raw[~covered].tobytes())])
+    return [*(pa.array(np.diff(x), pa.int64()) for x in (at, removed, runs)), kept.cast(pa.binary())]
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,25 +164,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.withColumn("doc", F.xxhash64("id", "text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for value, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
-                raw = value.as_py().encode()
-                kept, at, removed, n = [], 0, 0, 0
-                for first, end in sorted((s["first"], s["end"]) for s in spans or ()):
-                    if first > at or not n:
-                        kept.append(raw[at:first])
-                        n += 1
-                    removed += max(0, end - max(at, first))
-                    at = max(at, end)
-                rows.append((len(raw), removed, n, b"".join([*kept, raw[at:]])))
-            sizes, removed, n, kept = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, n)),
-                 pa.array(kept, pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+        for whole in batches:
+            for batch in small_slices(whole, "text", 4 << 20):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), *cut_out(*map(batch.column, ("text", "firsts", "ends")))],
+                    ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return (docs.join(repeated_spans(docs.select("doc", "text")), "doc", "left")
-            .select("id", "text", "spans")
+            .select("id", "text", "firsts", "ends")
             .mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", key))
