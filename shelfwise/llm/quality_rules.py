@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.shared import fold, saved
 
 SPACES = r"[\x20\x09-\x0D]+"
+#: Bound of the sample of labelled documents that rules are learned from.
+LABELLED_ROWS = 20_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = {
     "words": "n_words",
@@ -172,10 +174,20 @@ def rejected_by(rules: list[list[tuple[str, str, float]]]) -> Column:
 
 
 def judged(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> DataFrame:
-    """``docs`` columns, the counts, base_failed, rule and kept; computed once."""
-    counted = saved(with_text_counts(docs.select(F.col(key).alias("_id"), text), text).drop(text))
-    known = labels.select(F.col(key).alias("_id"), (F.col(label) == 0).alias("_bad"))
-    rules = learn_rules(features(counted.join(known, "_id")), "_bad", "_id")
+    """``_row`` (a struct of all the row's columns), the counts, base_failed, rule and kept.
+
+    Rules are learned from at most about LABELLED_ROWS documents, so all others are read once.
+    """
+    known = (labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_id"))
+             .agg((F.min(label) == 0).alias("_bad")))
+    share = LABELLED_ROWS / max(1, known.count())
+    sample = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20))
+    labelled = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(
+        F.broadcast(sample), "_id")
+    rules = learn_rules(features(saved(with_text_counts(labelled, "_text").drop("_text"))),
+                        "_bad", "_id")
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
+    counted = with_text_counts(rows, "_text").drop("_text")
     return (features(counted.withColumn("base_failed", fails_basics()))
             .withColumn("rule", rejected_by(rules))
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
@@ -185,14 +197,19 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           label: str = "quality") -> DataFrame:
     """One row per document: key, the counts, base_failed, rule and kept.
 
-    ``labels`` has the key and a 0/1 quality for some documents; a null key has no label.
+    ``labels`` has the key and a 0/1 quality for some documents; a null key has no label, and
+    of several labels the lowest counts.
     """
     return judged(docs, labels, key, text, label).select(
-        F.col("_id").alias(key), *COUNTS, "base_failed", "kept", "rule")
+        F.col("_row")[key].alias(key), *COUNTS, "base_failed", "kept", "rule")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                    label: str = "quality") -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns."""
-    bad = judged(docs, labels, key, text, label).where("not kept").select(F.col("_id").alias(key))
-    return docs.join(bad, key, "left_anti").select(docs.columns)
+    """The documents that ``judge`` keeps, with all their columns.
+
+    Every row is judged by its own text, so null and repeated keys make no difference.
+    """
+    # inline drops null arrays; a filter would be pushed down and count each text once per use
+    return judged(docs, labels, key, text, label).select(
+        F.inline(F.when(F.col("kept"), F.array("_row"))))
