@@ -79,6 +79,18 @@ def test_empty_table(spark):
     assert similarity_join.one_of_each_group(docs).count() == 0
 
 
+def test_one_row_of_each_group_stays_and_no_other_text_is_lost(spark):
+    # Made-up rows: near copies, a repeated row, one key over two texts, null keys, blank texts.
+    base = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    rows = [(1, base, "a"), (1, base, "a"), (2, base + " end", "b"), (2, other, "c"),
+            (None, other, "d"), (None, "a text alone", "e"), (3, "", "f"), (3, "", "g"), (4, None, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    kept = similarity_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["id"] for r in kept.collect()) == ["a", "c", "e", "f", "g", "h"]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (100, 100)],
                                   "a long, b long")
