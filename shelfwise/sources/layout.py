@@ -18,15 +18,16 @@ def sale_month(date_col: str = "sales_date") -> F.Column:
 def write_by_month(sales_header: DataFrame, sales_detail: DataFrame, out_dir: str) -> None:
     """Write headers and lines partitioned by ``month``; rows kept as stored.
 
-    No repartition by month precedes the write (a month is a large share of
-    the data); each task writes its own files for the months it holds.
+    Rows are rebalanced by month first: adaptive execution splits large months over
+    several tasks and merges small ones, so files have about the advisory size and
+    their number does not grow with tasks times months.
     """
     heads = sales_header.withColumn("month", sale_month())
     months = heads.select("sales_id", "month").dropDuplicates(["sales_id"])
     lines = sales_detail.join(months, "sales_id", "left").select(*sales_detail.columns, "month")
-    heads.sortWithinPartitions("month", "sales_date").write.partitionBy("month") \
+    heads.hint("rebalance", F.col("month")).sortWithinPartitions("month", "sales_date").write.partitionBy("month") \
         .mode("errorifexists").parquet(f"{out_dir}/sales_header")
-    lines.sortWithinPartitions("month", "product_id").write.partitionBy("month") \
+    lines.hint("rebalance", F.col("month")).sortWithinPartitions("month", "product_id").write.partitionBy("month") \
         .mode("errorifexists").parquet(f"{out_dir}/sales_detail")
 
 

@@ -143,6 +143,8 @@ def test_month_layout_reads_back_the_input(spark, sf001, capsys):
     back = spark.read.parquet(f"{out}/sales_detail").drop("month")
     assert back.select(*t.sales_detail.columns).exceptAll(t.sales_detail).count() == 0
     assert back.count() == t.sales_detail.count()
+    files = spark.read.parquet(f"{out}/sales_detail").select("month", F.input_file_name()).distinct()
+    assert files.groupBy("month").count().agg(F.max("count")).first()[0] <= 2
     counts = layout.month_counts(spark, out)
     assert counts.agg(F.sum("header_rows")).first()[0] == t.sales_header.count()
     pruned = layout.read_month_range(spark, out, "sales_header", "2021-02", "2021-03")
