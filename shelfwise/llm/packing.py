@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ from shelfwise.llm.shared import saved, saved_table
 from shelfwise.llm.text_arrays import EXACT, hash_spans, small_slices, text_bytes
 
 ONE_SPACE = np.arange(256) == 32
+END_OF_TEXT = "<|endoftext|>"
+_WHITE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+#: Texts in which a space may belong to more than the word after it, or a special token stands.
+_UNEVEN = rf"\A | \z| {_WHITE}|{_WHITE} |<\|endoftext\|>"
 
 
 @lru_cache(maxsize=2)
@@ -38,16 +43,21 @@ def begins_with_space(encoding: tiktoken.Encoding) -> np.ndarray:
 
 
 def token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> Iterator[np.ndarray]:
-    """The ids of whole texts; strings that spell special tokens are ordinary text.
+    """The ids of whole texts, as the full tokenizer gives them.
 
-    The vocabulary never joins characters across a single space, so every distinct word
-    with its space is encoded once for all texts.  Texts with runs of spaces, or a space
-    at an end, are encoded whole.
+    A space between characters that are not white space always begins a new piece of text
+    for the encoding, so every distinct word with its space is encoded once for all texts.
+    Texts with a space beside other white space or at an end, or with a special token, are
+    encoded whole.
     """
     raw, at = text_bytes(texts)
     hashes, firsts, begins, ends = hash_spans(raw, at, ONE_SPACE, EXACT)
-    spaces = np.diff(np.searchsorted(np.flatnonzero(raw == 32), at))
-    plain = spaces == np.diff(firsts) - 1
+    uneven = pc.match_substring_regex(texts.fill_null(""), _UNEVEN).to_numpy(zero_copy_only=False)
+    sizes = np.diff(firsts)
+    plain = ~uneven & (sizes > 0)
+    among = np.repeat(plain, sizes)
+    hashes, begins, ends = hashes[among], begins[among], ends[among]
+    firsts = np.append(0, np.cumsum(sizes * plain))
     opening = firsts[:-1][plain]
     hashes[opening] ^= np.uint64(0x5851F42D4C957F2D)  # a text's first word has no space
     _, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
@@ -74,7 +84,8 @@ def token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> Iterator[np.ndarr
     ends_at = np.append(0, ends_at)
     for i, whole in enumerate(~plain):
         if whole:
-            yield np.array(encoding.encode_ordinary(memory[at[i]:at[i + 1]].decode()), np.uint32)
+            text = memory[at[i]:at[i + 1]].decode()
+            yield np.array(encoding.encode(text, allowed_special="all"), np.uint32)
         else:
             yield flat[ends_at[firsts[i]]:ends_at[firsts[i + 1]]]
 
@@ -91,7 +102,7 @@ def token_pieces(docs: DataFrame, size: int = 1024, end_id: int = 0, key: str =
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "part", "place"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = vocabulary(ranks)
+        encoding = vocabulary(ranks, END_OF_TEXT)
         part, places = TaskContext.get().partitionId(), [0] * (size + 1)
         for whole in batches:
             for batch in small_slices(whole, "packed", 8 << 20):

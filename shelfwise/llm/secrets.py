@@ -40,11 +40,12 @@ _MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])|(?=.*[a-z][A-Z])(?=.*[A-Z][A-Z]?
 
 
 @lru_cache(maxsize=2)
-def vocabulary(path: str) -> tiktoken.Encoding:
-    """The encoding of a ``.tiktoken`` rank file, with no special tokens."""
+def vocabulary(path: str, *special: str) -> tiktoken.Encoding:
+    """The encoding of a ``.tiktoken`` rank file; ids of special tokens follow the ranks."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={word: len(ranks) + i for i, word in enumerate(special)})
 
 
 def secret_spans(text: str | None, encoding: tiktoken.Encoding,

@@ -16,9 +16,10 @@ def test_ids_equal_the_full_tokenizer(spark, sf001):
     texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").limit(300).collect()]
     texts += ["", " ", "  two  spaces", " lead", "tail ", "a \n b\n\n c \t d", "x  y 　 z",
               "it's we'll 'tis", "<|endoftext|> plain", "\U0001F600 \U0001F600", "a\n b", "\n", "a  "]
+    texts += ["a \u00a0 \u00a0 b", "\u00a0 \u00a0", "a\u00a0 b \u2003c", "a \u00a0b", "a\n \n b", "<|endoftext|>",
+              "one <|endoftext|> two<|endoftext|>", "a <|endoftext| b"]
     full = Tokenizer.from_file(packing.tokenizer_file())
-    full.encode_special_tokens = True
-    encoding = packing.vocabulary(packing.rank_file())
+    encoding = packing.vocabulary(packing.rank_file(), packing.END_OF_TEXT)
     expected = full.encode_batch(texts, add_special_tokens=False)
     for text, ids, found in zip(texts, packing.token_ids(pa.array(texts), encoding), expected, strict=True):
         assert ids.tolist() == found.ids, text[:50]
