@@ -91,6 +91,16 @@ def test_one_row_of_each_group_stays_and_no_other_text_is_lost(spark):
     assert sorted(r["id"] for r in kept.collect()) == ["a", "c", "e", "f", "g", "h"]
 
 
+def test_near_copies_without_keys_of_their_own_are_linked(spark):
+    # Made-up rows: eight texts, each with a near copy, all under one key or none.
+    texts = [" ".join(f"t{t}w{i}" for i in range(60)) for t in range(8)]
+    rows = [(t, text + end) for t, text in enumerate(texts) for end in ("", " end")]
+    for key in (None, 7):
+        docs = spark.createDataFrame([(key, *row) for row in rows], "doc_id long, origin int, text string")
+        kept = similarity_join.one_of_each_group(docs).collect()
+        assert sorted(r.origin for r in kept) == list(range(8))
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (100, 100)],
                                   "a long, b long")
