@@ -1,13 +1,14 @@
 """A class-based bigram language model, trained on and applied to whole texts.
 
 P(word | word before) is the probability of the word's class after the other class,
-times that of the word within its class.  Frequent words are classed one by one and
-all others by their ending, so every word has a class.  Classes come from exchange
-clustering: each member moves to the class that raises the likelihood of the class
-bigrams most, until none moves.
+times that of the word within its class.  Words met OFTEN times or more are classed one
+by one, and rarer and unknown ones by their ending, so every word has a class.  Classes
+come from exchange clustering: each member moves to the class that raises the likelihood
+of the class bigrams most.  The most frequent words and the endings go first, one at a
+time; then all members move in parallel rounds, as long as the likelihood rises.
 
-Word counts are summed and joined as tables.  Only a bounded number of the most
-frequent words goes to the tasks; the counts of all others reach the texts by a join.
+Word counts, word pairs and classes are tables.  Only a bounded number of the most
+frequent words goes to the tasks; counts and classes of all others reach the texts by a join.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from shelfwise.llm.shared import fold, saved, saved_table
 from shelfwise.llm.text_arrays import FOLDED, hash_spans, mixed, small_slices, text_bytes
 
 NAMED_WORDS, ENDINGS, CLASSES = 256, 256, 32
-#: Words whose counts the tasks hold.
+#: Words met less often than this are classed by their ending.
+OFTEN = 5
+ROUNDS = 10
+#: Words whose counts and classes the tasks hold.
 HEAD_WORDS = 300_000
 ADDED = 0.1
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -141,6 +145,116 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.
     return home
 
 
+def member_pairs(docs: DataFrame, head: tuple[np.ndarray, np.ndarray], tail: DataFrame | None
+                 ) -> DataFrame:
+    """(a, b, n): how often each member follows each, stored.
+
+    Members are words met OFTEN times, by their hash, and endings, by their number.  ``head``
+    has the words that tasks know and their counts, ``tail`` the other words met OFTEN times.
+    """
+    shared, more = docs.sparkSession.sparkContext.broadcast(head), tail is not None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in small_slices(whole, "text", 32 << 20):
+                words, endings, _ = tokens(batch.column("text"))
+                at, known = lookup(shared.value[0], words)
+                often = known & (shared.value[1][at] >= OFTEN) if len(shared.value[0]) else known
+                unsure = ~known & more
+                own = np.where((often | unsure) & (words != END), words.view(np.int64), endings)
+                ending = np.where(unsure, endings, -1)
+                before, ending_before = np.append(ENDINGS, own[:-1]), np.append(-1, ending[:-1])
+                _, first, n = np.unique(mixed(before.view(np.uint64)) + own.view(np.uint64),
+                                        return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[first], pa.int64()) for x in (before, ending_before, own, ending)] + [pa.array(n)],
+                    ["a", "ending_a", "b", "ending_b", "n"])
+
+    pairs = docs.select("text").mapInArrow(
+        count, "a long, ending_a long, b long, ending_b long, n long")
+    for side in "ab" if more else "":
+        ending = F.col(f"ending_{side}")
+        found = pairs.where(ending >= 0).join(
+            tail.select(F.col("word").alias(side), F.lit(True).alias("often")), side, "left")
+        pairs = pairs.where(ending < 0).unionByName(
+            found.withColumn(side, F.when(F.col("often"), F.col(side)).otherwise(ending)).drop("often"))
+    return saved_table(pairs.groupBy("a", "b").agg(F.sum("n").alias("n")))
+
+
+def class_pairs(profiles: DataFrame) -> np.ndarray:
+    """How often each class follows each."""
+    table = np.zeros((CLASSES, CLASSES))
+    for r in (profiles.select("home", F.explode("near").alias("near")).where(F.col("near.slot") < CLASSES)
+              .groupBy("home", "near.slot").agg(F.sum("near.n").alias("n")).collect()):
+        table[r["home"], r["slot"]] = r["n"]
+    return table
+
+
+def best_classes(near: np.ndarray, home: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The likeliest class of members, given how often each class follows and precedes them.
+
+    A member's own counts are left out of its present class, so it does not hold itself there."""
+    after, before = near[:, :CLASSES], near[:, CLASSES:]
+
+    def fit(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, columns = np.maximum(rows, 0) + ADDED, np.maximum(columns, 0) + ADDED
+        return (np.log(rows / rows.sum(-1, keepdims=True)),
+                np.log(columns / columns.sum(-1, keepdims=True)))
+
+    follow, lead = fit(table, table.T)
+    score = after @ follow.T + before @ lead.T
+    follow, lead = fit(table[home] - after, table.T[home] - before)
+    score[np.arange(len(home)), home] = (after * follow + before * lead).sum(1)
+    score[:, -1] = -np.inf
+    return np.where(home == CLASSES - 1, home, score.argmax(1))
+
+
+def exchange_rounds(pairs: DataFrame, homes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Move the members of ``homes`` (member, home) between classes in parallel rounds.
+
+    Half of them may move in a round, so that neighbours do not swap places for ever.
+    Returns the likeliest classes found and how often each class follows each."""
+    def information(table: np.ndarray) -> float:
+        return sum(sign * float((x * np.log(np.maximum(x, 1))).sum())
+                   for sign, x in ((1, table), (-1, table.sum(0)), (-1, table.sum(1))))
+
+    best: tuple[float, DataFrame, np.ndarray] | None = None
+    for turn in range(ROUNDS + 1):
+        sides = [pairs.join(homes.withColumnRenamed("member", other), other)
+                 .groupBy(F.col(side).alias("member"), (F.col("home") + shift).alias("slot"))
+                 .agg(F.sum("n").alias("n")) for side, other, shift in (("a", "b", 0), ("b", "a", CLASSES))]
+        near = sides[0].union(sides[1]).groupBy("member").agg(
+            F.collect_list(F.struct("slot", "n")).alias("near"))
+        profiles = saved_table(homes.join(near, "member", "left").withColumn(
+            "near", F.coalesce("near", F.array().cast("array<struct<slot:int,n:long>>"))))
+        table = class_pairs(profiles)
+        reached = information(table)
+        if best and turn % 2 == 0 and reached <= last + 1e-4 * abs(last):
+            turn = ROUNDS
+        if turn % 2 == 0:
+            last = reached
+        if not best or reached > best[0]:
+            best = reached, homes, table
+        if turn == ROUNDS:
+            break
+
+        def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table, turn: int = turn
+                 ) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                member, home = (batch.column(c).to_numpy() for c in ("member", "home"))
+                lists = batch.column("near")
+                slot, n = (x.to_numpy() for x in lists.flatten().flatten())
+                dense = np.zeros((len(home), 2 * CLASSES))
+                dense[np.repeat(np.arange(len(home)), np.diff(lists.offsets.to_numpy())), slot] = n
+                may = (mixed(member.view(np.uint64)) + np.uint64(turn)) % np.uint64(2) == 0
+                new = np.where(may & dense.any(1), best_classes(dense, home, table), home)
+                yield pa.RecordBatch.from_arrays([pa.array(member), pa.array(new.astype(np.int32))],
+                                                 ["member", "home"])
+
+        homes = saved_table(profiles.mapInArrow(move, "member long, home int"))
+    return best[1], best[2]
+
+
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, held_out, n_tokens, n_known, train_tokens, and the log10
     probabilities base_score (unigrams) and score (the class model).
@@ -166,50 +280,85 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     head_words, head_counts = word.view(np.uint64)[by_hash], n_head[by_hash]
     named = np.sort(head_words[np.argsort(-head_counts, kind="stable")[:NAMED_WORDS]])
     pairs = count_pairs(train, named)
-    home = exchange(pairs)
-    follows = np.zeros((CLASSES, CLASSES))
-    np.add.at(follows, (home[:, None], home[None, :]), pairs)
+    seeds = exchange(pairs)
+    spark = docs.sparkSession
+    tail = counts.where(F.col("n").between(OFTEN, least - 1)) if least > OFTEN else None
+    member = F.when(F.col("word") == int(END.view(np.int64)), F.lit(ENDINGS)).when(
+        F.col("n") >= OFTEN, F.col("word")).otherwise(F.col("ending")).cast("long")
+    ending_seeds = spark.createDataFrame(
+        [(i, int(h)) for i, h in enumerate(seeds[NAMED_WORDS:-1])] + [(ENDINGS, CLASSES - 1)],
+        "ending int, home int")
+    named_seeds = spark.createDataFrame(
+        [(int(w), int(h)) for w, h in zip(named.view(np.int64), seeds)], "word long, seed int")
+    start = (counts.where((F.col("n") >= OFTEN) & (F.col("word") != int(END.view(np.int64))))
+             .join(F.broadcast(ending_seeds), "ending").join(F.broadcast(named_seeds), "word", "left")
+             .select(F.col("word").alias("member"), F.coalesce("seed", "home").alias("home")))
+    homes, follows = exchange_rounds(
+        member_pairs(train, (head_words, head_counts), tail),
+        saved_table(start.union(ending_seeds.select(F.col("ending").cast("long"), "home"))))
     follows = np.log10((follows + ADDED) / (follows + ADDED).sum(1, keepdims=True))
+    classed = saved(counts.withColumn("member", member).join(homes, "member").select("word", "n", "home"))
     # tokens and distinct words of every class
     sizes = np.zeros((2, CLASSES))
-    at, known = lookup(head_words, named)
-    np.add.at(sizes, (slice(None), home[:len(named)]), np.stack([head_counts[at], known]))
-    for r in (counts.where(~F.col("word").isin(named.view(np.int64).tolist())).groupBy("ending")
-              .agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()):
-        sizes[:, home[NAMED_WORDS + r["ending"]]] += r["n"], r["v"]
+    for r in classed.groupBy("home").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        sizes[:, r["home"]] = r["n"], r["v"]
     room = np.log10(sizes[0] + ADDED * (sizes[1] + 1))
-    model = docs.sparkSession.sparkContext.broadcast(
-        (head_words, np.log10(head_counts + ADDED), named, home, follows, room))
+    head = classed.where(F.col("n") >= least).toArrow().sort_by("word")
+    head_homes = head.column("home").to_numpy()[np.argsort(
+        head.column("word").to_numpy().view(np.uint64))].astype(np.uint8)
+    ending_homes = np.zeros(ENDINGS + 1, np.uint8)
+    for r in homes.where(F.col("member").between(0, ENDINGS)).collect():
+        ending_homes[r["member"]] = r["home"]
+    model = spark.sparkContext.broadcast(
+        (head_words, np.log10(head_counts + ADDED), head_homes, ending_homes))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head_words, logs, named, home, follows, room = model.value
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head_words, logs, head_homes, ending_homes = model.value
         for whole in batches:
             for batch in small_slices(whole, "text", 4 << 20):
                 words, endings, firsts = tokens(batch.column("text"))
-                place = home[members(words, endings, named)]
-                before = np.append(CLASSES - 1, place[:-1])
                 at, known = lookup(head_words, words)
-                shape = follows[before, place] - room[place]
+                home = np.where(known, head_homes[at] if len(logs) else 0, ending_homes[endings])
                 own = np.where(known, logs[at] if len(logs) else 0.0, np.log10(ADDED))
                 sums = [np.add.reduceat(x, firsts[:-1]) if len(words) else np.zeros(0)
-                        for x in (shape, own, known.astype(np.int64))]
-                rest = np.append(0, np.cumsum(~known))[firsts].astype(np.int32)
+                        for x in (own, known.astype(np.int64))]
+                rest = pa.array(np.append(0, np.cumsum(~known))[firsts].astype(np.int32))
+                spot = np.arange(len(words)) - np.repeat(firsts[:-1], np.diff(firsts))
+                memory = home.astype(np.uint8).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array(np.diff(firsts)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(rest), pa.array(words[~known].view(np.int64)))],
-                    ["id", "n_tokens", "shape", "logs", "n_known", "rare"])
+                     pa.array([memory[a:b] for a, b in zip(firsts[:-1], firsts[1:])], pa.binary()),
+                     *(pa.ListArray.from_arrays(rest, pa.array(x[~known])) for x in (words.view(np.int64), spot))],
+                    ["id", "n_tokens", "logs", "n_known", "homes", "rare", "spots"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shape = []
+            for homes, found in zip(batch.column("homes"), batch.column("found")):
+                own = np.frombuffer(homes.as_py(), np.uint8).copy()
+                if found.is_valid:
+                    spots, better = (x.to_numpy() for x in found.values.flatten())
+                    own[spots] = better
+                shape.append(float((follows[np.append(CLASSES - 1, own[:-1]), own] - room[own]).sum()))
+            kept = [c for c in batch.schema.names if c not in ("homes", "found")]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(shape, pa.float64())],
+                                             [*kept, "shape"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    scored = saved_table(docs.mapInArrow(
-        score, f"id {kind}, n_tokens long, shape double, logs double, n_known long, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("word"))
-    found = (rare.join(counts.where(F.col("n") < least).select("word", "n"), "word").groupBy("row")
+    placed = saved_table(docs.mapInArrow(
+        place, f"id {kind}, n_tokens long, logs double, n_known long, homes binary, "
+               "rare array<long>, spots array<long>").withColumn("row", F.monotonically_increasing_id()))
+    rare = placed.select("row", F.explode(F.arrays_zip("rare", "spots")).alias("r")).select(
+        "row", F.col("r.rare").alias("word"), F.col("r.spots").alias("spot"))
+    found = (rare.join(classed.where(F.col("n") < least), "word").groupBy("row")
              .agg(F.sum(F.log10(F.col("n") + ADDED) - F.log10(F.lit(ADDED))).alias("more"),
-                  F.count("*").alias("met")))
+                  F.count("*").alias("met"), F.collect_list(F.struct("spot", "home")).alias("found")))
+    scored = placed.drop("rare", "spots").join(found, "row", "left").select(
+        "id", "n_tokens", "logs", "n_known", "more", "met", "homes", "found").mapInArrow(
+        score, f"id {kind}, n_tokens long, logs double, n_known long, more double, met long, shape double")
     logs = F.col("logs") + F.coalesce("more", F.lit(0.0))
     unit = float(np.log10(n_all + ADDED * (v_all + 1)))
-    return scored.drop("rare").join(found, "row", "left").select(
+    return scored.select(
         F.col("id").alias(key), F.coalesce(fold("id", 10) == 0, F.lit(False)).alias("held_out"),
         "n_tokens", (F.col("n_known") + F.coalesce("met", F.lit(0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),

@@ -40,6 +40,17 @@ def test_exchange_finds_word_groups():
     assert len({(g, h) for g, h in zip(group, home)}) == 3
 
 
+def test_less_frequent_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    # Made-up words: those of two groups take turns, and all have one ending.
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"{'ab'[i % 2]}{rng.integers(1000)}same" for i in range(60)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for held in (300_000, 400):
+        monkeypatch.setattr(language_model, "HEAD_WORDS", held)
+        rows = language_model.score_texts(docs).where("held_out").collect()
+        assert sum(r.score - r.base_score for r in rows) > 0.15 * sum(r.n_tokens for r in rows)
+
+
 def test_odd_tables(spark, odd):
     assert queries.language_model_scores(spark, odd).count() > 900
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
