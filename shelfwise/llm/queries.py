@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     decontamination,
+    exact_copies,
     language_model,
     packing,
     personal_data,
@@ -97,3 +98,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a class bigram model."""
     return language_model.score_texts(table(spark, data_dir, "documents"))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts that every document belongs to; the largest doc_id stays."""
+    return exact_copies.exact_copies(table(spark, data_dir, "documents"), keep="largest")
