@@ -153,7 +153,7 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, key
         F.lit(0).alias("tree"), F.col("tree").alias("key"), F.col("root").alias("digest"))
     top_rounds = grown_trees(numbered(subroots, "tree", ["key"]))
     root = top_rounds[-1].where("place = 0").select(
-        F.lit(0).alias("tree"), F.array().cast("array<string>").alias("witness"),
+        "tree", F.array().cast("array<string>").alias("witness"),
         F.col("root").alias("manifest_root"))
     tops = whole_witnesses(top_rounds, root).select(
         F.col("key").alias("tree"), F.col("digest").alias("subroot"), "manifest_root", "witness")
