@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import GRAINS, calendar as calendar_days
 from shelfwise.functions.dates import period_label as label_of, sunday_week as week_of
 from shelfwise.functions.randomness import uniform_int
+from shelfwise.operators import affinity, forecast, review
 from shelfwise.operators import assortment as A
 from shelfwise.operators import audit as AU
 from shelfwise.operators import availability as V
@@ -200,6 +201,24 @@ def json_array_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.receipt_baskets(t.sales_header, t.sales_detail)
 
 
+def range_review(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
+                 end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return review.range_review(t.product_range, t.product, t.stores, t.scanned_gap,
+                               t.sales_header, t.sales_detail, start, end)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.bought_together(Tables(spark, data_dir).sales_detail)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2021-06-02",
+                    horizon: int = 28) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return forecast.demand_forecast(t.sales_header, t.sales_detail, t.product, t.category,
+                                    t.stores, cutoff, horizon)
+
+
 # Availability
 
 def availability_long(spark: SparkSession, data_dir: str, start: str = WINDOW_START,

@@ -33,7 +33,7 @@ def line_values(sales_detail: DataFrame) -> DataFrame:
         "detail_id", "sales_id", line_value().alias("sales_value"))
 
 
-def _header_lines(sales_header: DataFrame, sales_detail: DataFrame,
+def header_lines(sales_header: DataFrame, sales_detail: DataFrame,
                   header_cols: list[str], line_cols: list[str]) -> DataFrame:
     """Distinct lines with columns of their distinct header (inner join)."""
     h = sales_header.select("sales_id", *header_cols)
@@ -81,7 +81,7 @@ def sales_by_period_long(sales_header: DataFrame, sales_detail: DataFrame,
              .filter(F.col("sales_date").between(F.lit(s), F.lit(e)))
              .join(stores.select("stores_id"), "stores_id", "left_semi"))
     lines = sales_detail.join(product.select("product_id"), "product_id", "left_semi")
-    joined = _header_lines(heads, lines, ["stores_id", "sales_date"],
+    joined = header_lines(heads, lines, ["stores_id", "sales_date"],
                            ["product_id", "unit", "unit_price", "unit_price_discount"])
     side = label_side(dimension)
     # Aggregate per product (or store) and period before the label join, so
@@ -107,7 +107,7 @@ def sales_on_gap_days(sales_header: DataFrame, sales_detail: DataFrame,
     """
     gaps = scans.filter(F.col("gap")).select(
         F.col("scanned_date").alias("sales_date"), "stores_id", "product_id")
-    sold = _header_lines(sales_header, sales_detail.filter(F.col("unit") > 0),
+    sold = header_lines(sales_header, sales_detail.filter(F.col("unit") > 0),
                          ["stores_id", "sales_date"], ["product_id", "unit"])
     return (sold.join(gaps, ["sales_date", "stores_id", "product_id"], "left_semi")
             .groupBy("sales_date", "stores_id", "product_id")
