@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import ensure_checkpoint_dir
@@ -34,26 +34,46 @@ def fixed_layout(df: DataFrame, order_cols: Sequence[str],
     return ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
 
 
-def number_rows(laid_out: DataFrame, id_col: str, start_after: int = 0) -> DataFrame:
-    """Add ``id_col`` = ``start_after`` + 1-based position in partition order.
-
-    ``laid_out`` must keep the partitions and row order of a
-    :func:`fixed_layout` result (projections, filters and explodes do).
-    """
-    pos = laid_out.select(
+def _with_place(laid_out: DataFrame) -> DataFrame:
+    """Add each row's partition and its place there."""
+    return laid_out.select(
         "*", F.spark_partition_id().alias("_pid"),
         (F.monotonically_increasing_id()
          - F.shiftleft(F.spark_partition_id().cast("long"), _POS_BITS)).alias("_pos"))
+
+
+def _with_earlier(placed: DataFrame, amount: Column) -> DataFrame:
+    """Add ``_before``, the sum of ``amount`` over earlier partitions."""
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # one row per partition: small by construction
-    offsets = (pos.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = (placed.groupBy("_pid").agg(F.sum(amount).alias("_n"))
                .select("_pid", (F.sum("_n").over(w) - F.col("_n")).alias("_before")))
-    out = pos.join(F.broadcast(offsets), "_pid")
-    out = out.withColumn(
+    return placed.join(F.broadcast(offsets), "_pid")
+
+
+def number_rows(laid_out: DataFrame, id_col: str, start_after: int = 0) -> DataFrame:
+    """Add ``id_col`` = ``start_after`` + 1-based position in partition order.
+
+    ``laid_out`` must keep the partitions and row order of a
+    :func:`fixed_layout` result (projections, filters and explodes do).
+    """
+    out = _with_earlier(_with_place(laid_out), F.lit(1)).withColumn(
         id_col, (F.lit(int(start_after)) + F.col("_before") + F.col("_pos") + 1).cast("long"))
     return out.drop("_pid", "_pos", "_before")
 
 
+def sum_before(laid_out: DataFrame, amount: str, total_col: str) -> DataFrame:
+    """Add ``total_col``, the sum of ``amount`` over all rows before each in partition order.
+
+    Numbers what rows stand for, such as a receipt's lines, without sorting that.  The
+    result no longer has the layout, so number the rows themselves first.
+    """
+    earlier = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    placed = _with_earlier(_with_place(laid_out), F.col(amount))
+    here = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return placed.withColumn(total_col, (F.col("_before") + here).cast("long")).drop("_pid", "_pos", "_before")
+
+
 def max_id(df: DataFrame, col: str) -> int:
     """Highest stored id, 0 for an empty table (one aggregate value)."""
     value = df.agg(F.max(col)).first()[0]

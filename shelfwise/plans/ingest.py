@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.keys import fixed_layout, max_id, number_rows
+from shelfwise.operators.keys import fixed_layout, max_id, number_rows, sum_before
 from shelfwise.operators.receipts import (
     STORED_LINE_COLS, accepted_lines, basket_outcomes, checked_lines, distinct_baskets)
 from shelfwise.schemas import TABLES
@@ -38,14 +38,16 @@ REJECTS = T.StructType([
 
 def assign_receipt_ids(lines: DataFrame, first_sales_after: int,
                        first_detail_after: int) -> DataFrame:
-    """Dense ids for accepted lines: receipts by (date, store, basket), lines by line_no."""
-    heads = lines.filter(F.col("line_no") == 1).select("basket_id", "sales_date", "stores_id")
-    heads = number_rows(fixed_layout(heads, ["sales_date", "stores_id", "basket_id"]),
-                        "sales_id", first_sales_after)
-    numbered = number_rows(
-        fixed_layout(lines, ["sales_date", "stores_id", "basket_id", "line_no"]),
-        "detail_id", first_detail_after)
-    return numbered.join(heads.select("basket_id", "sales_id"), "basket_id")
+    """Dense ids for accepted lines: receipts by (date, store, basket), lines by line_no.
+
+    Only receipts are sorted; a line's id is the number of lines of all receipts before
+    its own, plus its place there.
+    """
+    order = ["sales_date", "stores_id", "basket_id"]
+    heads = fixed_layout(lines.groupBy(*order).agg(F.count("*").alias("n")), order)
+    heads = sum_before(number_rows(heads, "sales_id", first_sales_after), "n", "lines_before")
+    return lines.join(heads.select("basket_id", "sales_id", "lines_before"), "basket_id").withColumn(
+        "detail_id", first_detail_after + F.col("lines_before") + F.col("line_no")).drop("lines_before")
 
 
 def surrogate_keys(baskets: DataFrame, product: DataFrame, stores: DataFrame,

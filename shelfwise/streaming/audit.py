@@ -1,134 +1,84 @@
 """Catalogue and price changes audited as they arrive.
 
-Change files carry the after image of each changed row, or its key flagged
-as deleted, for either audited table.  The stream keeps each changed key's
-current image in streaming state (``applyInPandasWithState``), so a key that
-changes again later is compared with its previous change, not with the
-snapshot; a key's first change is compared with the snapshot row, joined to
-the stream as a static table.  Each micro-batch's audit records are numbered
-after the trail's highest id and appended as one committed batch keyed by the
-micro-batch id, so a replay after a restart adds nothing.
-
-Several changes of one key inside one micro-batch are applied in the order
-the rows are read.
+Change files carry the after image of each changed row, or its key flagged as deleted,
+for either audited table.  ``sequence`` orders the changes of one key within a
+micro-batch.  Every change is compared with the one before it, or with the row as the last
+batch left it.  Those rows are stored with each batch and become current by the same
+marker as its audit records, so a stop never parts the two, and a batch replayed after a
+restart adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.operators.audit import AUDITED, audit_context
-from shelfwise.operators.keys import fixed_layout, max_id, number_rows
+from shelfwise.operators.keys import fixed_layout, number_rows
+from shelfwise.plans.prices import append_audit
 from shelfwise.schemas import AUDIT_LOG
 from shelfwise.sources.batches import BatchStore
 from shelfwise.streaming.receipts import each_batch_once, file_stream
 
-CHANGE_FILE = T.StructType([
+KEY_COLS = ["table_name", "product_id", "country_id"]
+VALUE_COLS = ["price", "product_name", "grp", "brand_id", "supplier_id"]
+ROW = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("product_id", T.LongType()),
     T.StructField("country_id", T.LongType()), T.StructField("price", T.DecimalType(9, 2)),
     T.StructField("product_name", T.StringType()), T.StructField("grp", T.LongType()),
-    T.StructField("brand_id", T.LongType()), T.StructField("supplier_id", T.LongType()),
-    T.StructField("deleted", T.BooleanType())])
+    T.StructField("brand_id", T.LongType()), T.StructField("supplier_id", T.LongType())])
+CHANGE_FILE = T.StructType([
+    *ROW.fields, T.StructField("deleted", T.BooleanType()), T.StructField("sequence", T.LongType())])
 
-KEY_COLS = ["table_name", "product_id", "country_id"]
-VALUE_COLS = ["price", "product_name", "grp", "brand_id", "supplier_id"]
-_TYPES = {f.name: f.dataType for f in CHANGE_FILE.fields}
-
-IMAGE = T.StructType([T.StructField("present", T.BooleanType())]
-                     + [T.StructField(c, _TYPES[c]) for c in VALUE_COLS])
-CHANGE_OUT = T.StructType(
-    [T.StructField(c, _TYPES[c]) for c in KEY_COLS]
-    + [T.StructField("change_type", T.StringType())]
-    + [T.StructField(f"old_{f.name}", f.dataType) for f in IMAGE.fields]
-    + [T.StructField(f"new_{f.name}", f.dataType) for f in IMAGE.fields])
-
-
-def _value(v):
-    """A pandas cell as a plain Python value (missing as None)."""
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v.item() if hasattr(v, "item") else v
-
-
-def track_images(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare each change of one key with the key's current image and keep the new one."""
-    current = tuple(state.get) if state.exists else None
-    out = []
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if current is None:
-                current = (bool(_value(row["s_present"])),
-                           *[_value(row[f"s_{c}"]) for c in VALUE_COLS])
-            if _value(row["deleted"]):
-                new = (False, *[None] * len(VALUE_COLS))
-            else:
-                new = (True, *[_value(row[c]) for c in VALUE_COLS])
-            kind = None
-            if new[0] and not current[0]:
-                kind = "INSERT"
-            elif current[0] and not new[0]:
-                kind = "DELETE"
-            elif current[0] and new[0] and current[1:] != new[1:]:
-                kind = "UPDATE"
-            if kind:
-                out.append((*[_value(k) for k in key], kind, *current, *new))
-            current = new
-    state.update(current)
-    yield pd.DataFrame(out, columns=CHANGE_OUT.fieldNames())
-
-
-def snapshot_images(before_price: DataFrame, before_product: DataFrame) -> DataFrame:
-    """Rows before the changes, shaped like change rows with an ``s_`` prefix."""
+
+def table_rows(price: DataFrame, product: DataFrame) -> DataFrame:
+    """The rows of both audited tables in one shape."""
     def shape(df: DataFrame, table: str) -> DataFrame:
-        cols = [F.lit(table).alias("s_table_name"), F.col("product_id").alias("s_product_id"),
-                (F.col("country_id") if "country_id" in df.columns
-                 else F.lit(None)).cast("long").alias("s_country_id"),
-                F.lit(True).alias("s_present")]
-        cols += [(F.col(c) if c in df.columns else F.lit(None)).cast(_TYPES[c]).alias(f"s_{c}")
-                 for c in VALUE_COLS]
-        return df.select(*cols)
-    return shape(before_price, "product_price").unionByName(shape(before_product, "product"))
-
-
-def audit_records(changes: DataFrame, user: str, local_time: dt.datetime,
-                  utc_time: dt.datetime, start_after: int) -> DataFrame:
-    """Audit rows from compared changes: JSON images of the old and new rows."""
-    parts = []
-    for table in ("product_price", "product"):
-        cols = AUDITED[table]["cols"]
-
-        def image(prefix: str) -> F.Column:
-            fields = [F.col(c).alias(c) if c in ("product_id", "country_id")
-                      else F.col(f"{prefix}{c}").alias(c) for c in cols]
-            return F.when(F.col(f"{prefix}present"), F.to_json(F.struct(*fields)))
-
-        parts.append(changes.filter(F.col("table_name") == table).select(
-            F.lit(AUDITED[table]["table_name"]).alias("TableName"),
-            image("old_").alias("OldRowData"), image("new_").alias("NewRowData"),
-            F.col("change_type").alias("DmlType"), "product_id", "country_id"))
-    rows = parts[0].unionByName(parts[1]).select(
-        "TableName", "OldRowData", "NewRowData", "DmlType",
-        F.lit(local_time).cast("timestamp_ntz").alias("DmlTimestamp"),
-        F.lit(user).alias("DmlCreatedBy"),
-        F.lit(utc_time).cast("timestamp_ntz").alias("TrxTimestamp"),
-        F.col("product_id").alias("_k1"), F.col("country_id").alias("_k2"))
-    laid = fixed_layout(rows, ["TableName", "_k1", "_k2", "DmlType"])
+        given = {c: F.col(c) for c in df.columns} | {"table_name": F.lit(table)}
+        return df.select(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ROW.fields))
+    return shape(price, "product_price").unionByName(shape(product, "product"))
+
+
+def with_old_images(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows and their changes in order: ``image`` (null: deleted), ``old`` before it, ``changed``
+    for changes, and ``current`` for the last of each key.
+
+    Changes of one sequence number, or without one, are taken in the order of their values.
+    """
+    image = F.struct(*VALUE_COLS)
+    known = rows.select(*KEY_COLS, image.alias("image"), F.lit(False).alias("changed"),
+                        F.lit(None).cast("long").alias("sequence"))
+    new = F.when(~F.coalesce("deleted", F.lit(False)), image)
+    steps = known.unionByName(changes.select(*KEY_COLS, new.alias("image"), F.lit(True).alias("changed"), "sequence"))
+    order = Window.partitionBy(*KEY_COLS).orderBy("changed", "sequence", "image")
+    return steps.select("*", F.lag("image").over(order).alias("old"),
+                        F.lead("changed").over(order).isNull().alias("current"))
+
+
+def audit_records(steps: DataFrame, user: str, local_time: dt.datetime, utc_time: dt.datetime,
+                  start_after: int) -> DataFrame:
+    """Audit rows of all changes that changed something, each key's in their order."""
+    def json_image(table: str, side: str) -> Column:
+        return F.when(F.col(side).isNotNull(), F.to_json(F.struct(*(
+            F.col(c if c in KEY_COLS else f"{side}.{c}").alias(c) for c in AUDITED[table]["cols"]))))
+
+    def of_table(made: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("table_name") == table, made(table)) for table in AUDITED))
+
+    kind = (F.when(F.col("old").isNull(), "INSERT").when(F.col("image").isNull(), "DELETE").otherwise("UPDATE"))
+    rows = steps.where(F.col("changed") & ~F.col("old").eqNullSafe(F.col("image"))).select(
+        of_table(lambda table: F.lit(AUDITED[table]["table_name"])).alias("TableName"),
+        of_table(lambda table: json_image(table, "old")).alias("OldRowData"),
+        of_table(lambda table: json_image(table, "image")).alias("NewRowData"),
+        kind.alias("DmlType"), F.lit(local_time).cast("timestamp_ntz").alias("DmlTimestamp"),
+        F.lit(user).alias("DmlCreatedBy"), F.lit(utc_time).cast("timestamp_ntz").alias("TrxTimestamp"),
+        *KEY_COLS, "sequence", "image")
+    laid = fixed_layout(rows, [*KEY_COLS, "sequence", "image"])
     return number_rows(laid, "Auditlog_id", start_after).select(*AUDIT_LOG.fieldNames())
 
 
@@ -137,37 +87,26 @@ def start_audit_stream(spark: SparkSession, source_dir: str, audit: BatchStore,
                        checkpoint_dir: str, clock: Callable[[], tuple[dt.datetime, dt.datetime]]
                        | None = None, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start auditing the change stream into ``audit``; state lives in the checkpoint."""
-    if clock is None:
-        def clock() -> tuple[dt.datetime, dt.datetime]:
-            _, local_time, utc_time = audit_context(spark)
-            return local_time, utc_time
-
-    # The per-key function runs in Python workers, which need not have this
-    # package installed: ship this module's code with the function.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    snap = snapshot_images(before_price, before_product)
-    stream = file_stream(spark, CHANGE_FILE, source_dir, files_per_batch)
-    joined = stream.join(
-        snap, (stream["table_name"] == snap["s_table_name"])
-        & (stream["product_id"] == snap["s_product_id"])
-        & stream["country_id"].eqNullSafe(snap["s_country_id"]), "left")
-    compared = joined.groupBy(*KEY_COLS).applyInPandasWithState(
-        track_images, CHANGE_OUT, IMAGE, "append", GroupStateTimeout.NoTimeout)
-
-    def store_batch(rows: DataFrame, name: str) -> None:
-        batch = audit.start(source=name)
-        local_time, utc_time = clock()
-        high = audit.last_meta()
-        start = int(high["max_audit_id"]) if high else \
-            max_id(audit.read("audit_log", AUDIT_LOG), "Auditlog_id")
-        audit.write(batch, "audit_log", audit_records(rows, user, local_time, utc_time, start))
-        top = audit.spark.read.schema(AUDIT_LOG).parquet(audit.path(batch, "audit_log")) \
-            .agg(F.max("Auditlog_id")).first()[0]
-        audit.commit(batch, {"max_audit_id": top or start})
-
-    writer = compared.writeStream.foreachBatch(
-        each_batch_once(audit, checkpoint_dir, store_batch)).option(
-        "checkpointLocation", checkpoint_dir)
+    """Start auditing the change stream into ``audit``.
+
+    The tables before the changes are read by the first batch only; from then on the
+    store knows the rows.  They are written anew with every batch that has changes.
+    """
+    def now() -> tuple[dt.datetime, dt.datetime]:
+        _, local_time, utc_time = audit_context(spark)
+        return local_time, utc_time
+
+    def store_batch(changes: DataFrame, name: str) -> None:
+        known = audit.latest("audited_rows", ROW)
+        if known is None:
+            known = table_rows(before_price, before_product)
+        steps = with_old_images(known, changes).checkpoint(eager=True)
+        local_time, utc_time = (clock or now)()
+        rows = steps.where("current AND image IS NOT NULL").select(*KEY_COLS, "image.*")
+        append_audit(audit, lambda start: audit_records(steps, user, local_time, utc_time, start),
+                     source=name, replacing={"audited_rows": rows})
+
+    writer = file_stream(spark, CHANGE_FILE, source_dir, files_per_batch).writeStream.foreachBatch(
+        each_batch_once(audit, checkpoint_dir, store_batch)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -6,13 +6,14 @@ import datetime as dt
 import uuid
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import audit as AU
 from shelfwise.plans import prices as PR
 from shelfwise.schemas import AUDIT_LOG, TABLES
 from shelfwise.session import shared_dir
-from shelfwise.sources.batches import BatchStore, TableStore
+from shelfwise.sources.batches import BatchStore
 from tests.small_tables import SmallTables
 
 LOCAL = dt.datetime(2021, 7, 1, 8, 0)
@@ -49,18 +50,50 @@ def test_product_image_keeps_accents_and_drops_nulls(spark):
     assert row.OldRowData == '{"product_id":1,"product_name":"Győr kenyér","grp":2111,"supplier_id":1}'
 
 
+def _store(spark):
+    store = BatchStore(spark, f"{shared_dir(spark)}/tests/merge-{uuid.uuid4().hex}")
+    PR.start_prices(store, SmallTables(spark).product_price)
+    return store
+
+
+def _merge(store, upserts, deleted=()):
+    spark = store.spark
+    deletes = spark.createDataFrame(list(deleted), "product_id long, country_id long")
+    return PR.merge_price_changes(store, _prices(spark, upserts), deletes, SmallTables(spark).product,
+                                  "editor", LOCAL, UTC)
+
+
 def test_merge_twice_audits_once(spark):
-    t = SmallTables(spark)
-    root = f"{shared_dir(spark)}/tests/merge-{uuid.uuid4().hex}"
-    tables, audit = TableStore(spark, f"{root}/tables"), BatchStore(spark, f"{root}/audit")
-    tables.publish("product_price", t.product_price)
-    upserts = _prices(spark, [(1, 90, D("110.00")), (4, 104, D("1.00"))])
-    deletes = _prices(spark, [(3, 90, None)]).select("product_id", "country_id")
-    first = PR.merge_price_changes(tables, audit, upserts, deletes, t.product, "editor", LOCAL, UTC)
-    second = PR.merge_price_changes(tables, audit, upserts, deletes, t.product, "editor", LOCAL, UTC)
+    store = _store(spark)
+    upserts = [(1, 90, D("110.00")), (4, 104, D("1.00"))]
+    first, second = _merge(store, upserts, [(3, 90)]), _merge(store, upserts, [(3, 90)])
     assert sorted(first.collect()) == sorted(second.collect())
     assert sorted((r.product_id, r.country_id, r.price) for r in first.collect()) == [
         (1, 90, D("110.00")), (2, 90, D("250.00")), (4, 104, D("1.00"))]
-    log = audit.read("audit_log", AUDIT_LOG)
+    log = store.read("audit_log", AUDIT_LOG)
     assert log.count() == 3
     assert log.agg(F.countDistinct("Auditlog_id")).first()[0] == 3
+
+
+@pytest.mark.parametrize("step", ["write", "commit"])
+def test_stop_followed_by_other_changes(spark, monkeypatch, step):
+    """Changes whose run stopped before its marker never happened, in the table and in the trail."""
+    store = _store(spark)
+    before = sorted(PR.current_prices(store).collect())
+    whole = getattr(store, step)
+
+    def stopped(*given):
+        if step == "write" and given[1] == "audit_log":
+            return whole(*given)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(store, step, stopped)
+    with pytest.raises(RuntimeError):
+        _merge(store, [(1, 90, D("110.00"))])
+    monkeypatch.setattr(store, step, whole)
+    assert sorted(PR.current_prices(store).collect()) == before
+    _merge(store, [(2, 90, D("7.00"))])
+    trail = [(r.OldRowData, r.NewRowData) for r in store.read("audit_log", AUDIT_LOG).collect()]
+    assert trail == [('{"product_id":2,"country_id":90,"price":250.00}', '{"product_id":2,"country_id":90,"price":7.00}')]
+    assert {r.product_id: r.price for r in PR.current_prices(store).collect()} == {
+        1: D("100.00"), 2: D("7.00"), 3: D("999.99")}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.keys import fixed_layout, max_id, number_rows
+from shelfwise.operators.keys import fixed_layout, max_id, number_rows, sum_before
 
 
 def test_dense_ids_match_brute_force_with_a_hot_key(spark):
@@ -27,3 +27,11 @@ def test_dense_ids_match_brute_force_with_a_hot_key(spark):
 
 def test_max_id_of_empty_table_is_zero(spark):
     assert max_id(spark.range(0).withColumnRenamed("id", "x"), "x") == 0
+
+
+def test_sums_before_each_row(spark):
+    rows = [(i, i % 4) for i in range(500)]
+    laid = fixed_layout(spark.createDataFrame(rows, "k long, n int").repartition(7), ["k"], 6)
+    found = sum_before(number_rows(laid, "place", 10), "n", "before").orderBy("k").collect()
+    assert [r.place for r in found] == [i + 11 for i in range(500)]
+    assert [r.before for r in found] == [sum(n for _, n in rows[:i]) for i in range(500)]

@@ -17,7 +17,7 @@ from shelfwise.streaming import receipts as SR
 from tests.small_tables import SmallTables
 
 RAW_CHANGE = ("table_name string, product_id long, country_id long, price int, "
-              "product_name string, grp long, brand_id long, supplier_id long, deleted boolean")
+              "product_name string, grp long, brand_id long, supplier_id long, deleted boolean, sequence long")
 LINE = '{{"product_id":{p},"unit":{u},"unit_price":100,"unit_price_discount":0}}'
 
 
@@ -70,9 +70,9 @@ def test_audit_stream_replays_nothing(spark):
     root = f"{shared_dir(spark)}/tests/audit-{uuid.uuid4().hex}"
     audit = BatchStore(spark, f"{root}/audit")
     changes = spark.createDataFrame(
-        [("product_price", 1, 90, 110, None, None, None, None, False),
-         ("product_price", 3, 90, None, None, None, None, None, True),
-         ("product", 2, None, None, "Rye", 2111, 3, 1, False)],
+        [("product_price", 1, 90, 110, None, None, None, None, False, 1),
+         ("product_price", 3, 90, None, None, None, None, None, True, 1),
+         ("product", 2, None, None, "Rye", 2111, 3, 1, False, 1)],
         RAW_CHANGE)
     changes = changes.select(*[F.col(f.name).cast(f.dataType) for f in SA.CHANGE_FILE.fields])
     changes.write.parquet(f"{root}/src")
@@ -84,7 +84,7 @@ def test_audit_stream_replays_nothing(spark):
         ("production.product", "UPDATE"), ("production.product_price", "DELETE"),
         ("production.product_price", "UPDATE")]
     # a later change of the same key is compared with the earlier change
-    again = spark.createDataFrame([("product_price", 1, 90, 120, None, None, None, None, False)],
+    again = spark.createDataFrame([("product_price", 1, 90, 120, None, None, None, None, False, 2)],
                                   RAW_CHANGE)
     again.select(*[F.col(f.name).cast(f.dataType) for f in SA.CHANGE_FILE.fields]) \
         .write.parquet(f"{root}/src", mode="append")
@@ -93,3 +93,25 @@ def test_audit_stream_replays_nothing(spark):
     later = [r for r in audit.read("audit_log", AUDIT_LOG).collect()
              if r.NewRowData and '"price":120.00' in r.NewRowData]
     assert len(later) == 1 and '"price":110.00' in later[0].OldRowData
+
+
+def test_changes_of_one_key_in_one_batch(spark):
+    """Made-up prices that change, go and return within one micro-batch, stored out of order."""
+    t = SmallTables(spark)
+    root = f"{shared_dir(spark)}/tests/audit-{uuid.uuid4().hex}"
+    audit = BatchStore(spark, f"{root}/audit")
+    price = [("product_price", 1, 90, p, None, None, None, None, p is None, n)
+             for n, p in ((3, None), (1, 110), (4, 130), (2, 110), (5, 140))]
+    changes = spark.createDataFrame(price, RAW_CHANGE)
+    changes.select(*[F.col(f.name).cast(f.dataType) for f in SA.CHANGE_FILE.fields]).write.parquet(f"{root}/src")
+    SA.start_audit_stream(spark, f"{root}/src", audit, t.product_price, t.product, "editor",
+                          f"{root}/cp").awaitTermination()
+    log = audit.read("audit_log", AUDIT_LOG).orderBy("Auditlog_id").collect()
+
+    def row(p):
+        return p and f'{{"product_id":1,"country_id":90,"price":{p}.00}}'
+
+    assert [(r.OldRowData, r.NewRowData, r.DmlType) for r in log] == [
+        (row(100), row(110), "UPDATE"), (row(110), None, "DELETE"), (None, row(130), "INSERT"),
+        (row(130), row(140), "UPDATE")]
+    assert [r.Auditlog_id for r in log] == [1, 2, 3, 4]
