@@ -3,20 +3,24 @@
 P(word | word before) is the probability of the word's class after the other class,
 times that of the word within its class.  Words met OFTEN times or more are classed one
 by one, and rarer and unknown ones by their ending, so every word has a class.  Classes
-come from exchange clustering: each member moves to the class that raises the likelihood
+come from exchange clustering: each word moves to the class that raises the likelihood
 of the class bigrams most.  The most frequent words and the endings go first, one at a
-time; then all members move in parallel rounds, as long as the likelihood rises.
+time; then all words move in parallel rounds.
 
-Word counts, word pairs and classes are tables.  Only a bounded number of the most
-frequent words goes to the tasks; counts and classes of all others reach the texts by a join.
+A round needs only how often each class stands beside a word.  Tasks count that from the
+texts, as they hold the classes of a bounded number of the most frequent words; others
+count as neighbours by their ending.  So what a round moves is one short row per task and
+word, never a table of word pairs.  Counts and classes of the words that tasks do not hold
+reach the texts by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ from shelfwise.llm.text_arrays import FOLDED, hash_spans, mixed, small_slices, t
 NAMED_WORDS, ENDINGS, CLASSES = 256, 256, 32
 #: Words met less often than this are classed by their ending.
 OFTEN = 5
-ROUNDS = 10
+ROUNDS = 3
 #: Words whose counts and classes the tasks hold.
 HEAD_WORDS = 300_000
 ADDED = 0.1
@@ -145,48 +149,68 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.
     return home
 
 
-def member_pairs(docs: DataFrame, head: tuple[np.ndarray, np.ndarray], tail: DataFrame | None
-                 ) -> DataFrame:
-    """(a, b, n): how often each member follows each, stored.
+def neighbour_classes(docs: DataFrame, classes: Broadcast) -> DataFrame:
+    """Per task and word its present class, and how often (``times``) each class follows it
+    (``slots`` from 0) and precedes it (from CLASSES), stored.
 
-    Members are words met OFTEN times, by their hash, and endings, by their number.  ``head``
-    has the words that tasks know and their counts, ``tail`` the other words met OFTEN times.
+    ``classes`` holds sorted words, their classes, and the classes of endings.
     """
-    shared, more = docs.sparkSession.sparkContext.broadcast(head), tail is not None
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in small_slices(whole, "text", 32 << 20):
                 words, endings, _ = tokens(batch.column("text"))
-                at, known = lookup(shared.value[0], words)
-                often = known & (shared.value[1][at] >= OFTEN) if len(shared.value[0]) else known
-                unsure = ~known & more
-                own = np.where((often | unsure) & (words != END), words.view(np.int64), endings)
-                ending = np.where(unsure, endings, -1)
-                before, ending_before = np.append(ENDINGS, own[:-1]), np.append(-1, ending[:-1])
-                _, first, n = np.unique(mixed(before.view(np.uint64)) + own.view(np.uint64),
-                                        return_index=True, return_counts=True)
+                home = token_classes(words, endings, *classes.value)
+                found, first, word = np.unique(words, return_index=True, return_inverse=True)
+                # every text ends with an end token, which therefore also comes before the first
+                cells = np.concatenate([word * 2 * CLASSES + np.roll(home, -1),
+                                        word * 2 * CLASSES + CLASSES + np.roll(home, 1)])
+                cells, times = np.unique(cells, return_counts=True)
+                starts = pa.array(np.searchsorted(cells, np.arange(len(found) + 1) * 2 * CLASSES), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[first], pa.int64()) for x in (before, ending_before, own, ending)] + [pa.array(n)],
-                    ["a", "ending_a", "b", "ending_b", "n"])
-
-    pairs = docs.select("text").mapInArrow(
-        count, "a long, ending_a long, b long, ending_b long, n long")
-    for side in "ab" if more else "":
-        ending = F.col(f"ending_{side}")
-        found = pairs.where(ending >= 0).join(
-            tail.select(F.col("word").alias(side), F.lit(True).alias("often")), side, "left")
-        pairs = pairs.where(ending < 0).unionByName(
-            found.withColumn(side, F.when(F.col("often"), F.col(side)).otherwise(ending)).drop("often"))
-    return saved_table(pairs.groupBy("a", "b").agg(F.sum("n").alias("n")))
-
-
-def class_pairs(profiles: DataFrame) -> np.ndarray:
-    """How often each class follows each."""
+                    [pa.array(found.view(np.int64)), pa.array(home[first], pa.int32()),
+                     pa.ListArray.from_arrays(starts, pa.array(cells % (2 * CLASSES), pa.int8())),
+                     pa.ListArray.from_arrays(starts, pa.array(times, pa.int32()))],
+                    ["word", "home", "slots", "times"])
+
+    return saved_table(docs.select("text").mapInArrow(
+        count, "word long, home int, slots array<tinyint>, times array<int>"))
+
+
+def token_classes(words: np.ndarray, endings: np.ndarray, known: np.ndarray, homes: np.ndarray,
+                  ending_homes: np.ndarray) -> np.ndarray:
+    """The class of each token: its word's if tasks hold it, or its ending's."""
+    at, found = lookup(known, words)
+    return np.where(found, homes[at] if len(homes) else 0, ending_homes[endings]).astype(np.int64)
+
+
+def dense_counts(batch: pa.RecordBatch) -> np.ndarray:
+    """One row of 2 * CLASSES counts for every row of ``neighbour_classes``."""
+    slots, times = batch.column("slots"), batch.column("times")
+    dense = np.zeros((batch.num_rows, 2 * CLASSES))
+    rows = np.repeat(np.arange(batch.num_rows), np.diff(slots.offsets.to_numpy()))
+    dense[rows, slots.flatten().to_numpy()] = times.flatten().to_numpy()
+    return dense
+
+
+def summed_pairs(found: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """How often each class follows each, from tables that ``count`` makes of the batches."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((CLASSES, CLASSES))
+        for batch in batches:
+            table += count(batch)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(CLASSES * CLASSES)), pa.array(table.ravel().astype(np.int64))], ["pair", "n"])
+
+    table = np.zeros(CLASSES * CLASSES)
+    for r in found.mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        table[r["pair"]] = r["n"]
+    return table.reshape(CLASSES, CLASSES)
+
+
+def followers(batch: pa.RecordBatch) -> np.ndarray:
+    """How often each class follows the words of each class."""
     table = np.zeros((CLASSES, CLASSES))
-    for r in (profiles.select("home", F.explode("near").alias("near")).where(F.col("near.slot") < CLASSES)
-              .groupBy("home", "near.slot").agg(F.sum("near.n").alias("n")).collect()):
-        table[r["home"], r["slot"]] = r["n"]
+    np.add.at(table, batch.column("home").to_numpy(), dense_counts(batch)[:, :CLASSES])
     return table
 
 
@@ -209,50 +233,44 @@ def best_classes(near: np.ndarray, home: np.ndarray, table: np.ndarray) -> np.nd
     return np.where(home == CLASSES - 1, home, score.argmax(1))
 
 
-def exchange_rounds(pairs: DataFrame, homes: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Move the members of ``homes`` (member, home) between classes in parallel rounds.
-
-    Half of them may move in a round, so that neighbours do not swap places for ever.
-    Returns the likeliest classes found and how often each class follows each."""
-    def information(table: np.ndarray) -> float:
-        return sum(sign * float((x * np.log(np.maximum(x, 1))).sum())
-                   for sign, x in ((1, table), (-1, table.sum(0)), (-1, table.sum(1))))
-
-    best: tuple[float, DataFrame, np.ndarray] | None = None
-    for turn in range(ROUNDS + 1):
-        sides = [pairs.join(homes.withColumnRenamed("member", other), other)
-                 .groupBy(F.col(side).alias("member"), (F.col("home") + shift).alias("slot"))
-                 .agg(F.sum("n").alias("n")) for side, other, shift in (("a", "b", 0), ("b", "a", CLASSES))]
-        near = sides[0].union(sides[1]).groupBy("member").agg(
-            F.collect_list(F.struct("slot", "n")).alias("near"))
-        profiles = saved_table(homes.join(near, "member", "left").withColumn(
-            "near", F.coalesce("near", F.array().cast("array<struct<slot:int,n:long>>"))))
-        table = class_pairs(profiles)
-        reached = information(table)
-        if best and turn % 2 == 0 and reached <= last + 1e-4 * abs(last):
-            turn = ROUNDS
-        if turn % 2 == 0:
-            last = reached
-        if not best or reached > best[0]:
-            best = reached, homes, table
-        if turn == ROUNDS:
+def exchanged(profiles: DataFrame, table: np.ndarray) -> DataFrame:
+    """(word, n, home): the likeliest class of every word met OFTEN times, stored."""
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def placed(words: np.ndarray, homes: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+            n = near[:, :CLASSES].sum(1).astype(np.int64)
+            often = n >= OFTEN
+            new = best_classes(near[often], homes[often], table)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words[often]), pa.array(n[often]), pa.array(new, pa.int32())], ["word", "n", "home"])
+
+        left = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2 * CLASSES))
+        for batch in batches:  # sorted by word; the last one may go on in the next batch
+            new = batch.column("word").to_numpy(), batch.column("home").to_numpy(), dense_counts(batch)
+            words, homes, near = (np.concatenate(pair) for pair in zip(left, new, strict=True))
+            if not len(words):
+                continue
+            starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            words, homes, near = words[starts], homes[starts], np.add.reduceat(near, starts)
+            yield placed(words[:-1], homes[:-1], near[:-1])
+            left = words[-1:], homes[-1:], near[-1:]
+        yield placed(*left)
+
+    words = profiles.where(F.col("word") != int(END.view(np.int64)))
+    return saved_table(words.repartition("word").sortWithinPartitions("word")
+                       .mapInArrow(move, "word long, n long, home int"))
+
+
+def least_count(counts: DataFrame) -> int:
+    """The count from which words number at most HEAD_WORDS."""
+    size = F.floor(32 * F.log2("n"))  # up to 32 each count is by itself
+    least, held = None, 0
+    for r in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("v"), F.min("n").alias("n"))
+                    .collect(), key=lambda r: -r["size"]):
+        held += r["v"]
+        if held > HEAD_WORDS:
             break
-
-        def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table, turn: int = turn
-                 ) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                member, home = (batch.column(c).to_numpy() for c in ("member", "home"))
-                lists = batch.column("near")
-                slot, n = (x.to_numpy() for x in lists.flatten().flatten())
-                dense = np.zeros((len(home), 2 * CLASSES))
-                dense[np.repeat(np.arange(len(home)), np.diff(lists.offsets.to_numpy())), slot] = n
-                may = (mixed(member.view(np.uint64)) + np.uint64(turn)) % np.uint64(2) == 0
-                new = np.where(may & dense.any(1), best_classes(dense, home, table), home)
-                yield pa.RecordBatch.from_arrays([pa.array(member), pa.array(new.astype(np.int32))],
-                                                 ["member", "home"])
-
-        homes = saved_table(profiles.mapInArrow(move, "member long, home int"))
-    return best[1], best[2]
+        least = r["n"]
+    return 1 << 62 if least is None else least
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -263,17 +281,12 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     An unknown word has the share of one more word in its class.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    train = docs.where(F.coalesce(fold("id", 10) != 0, F.lit(True)))
+    in_training = F.coalesce(fold("id", 10) != 0, F.lit(True))
+    train = docs.where(in_training)
     counts = saved(count_words(train))
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n_all, v_all = total["n"] or 0, total["v"]
-    often = sorted(((r["n"], r["v"]) for r in counts.groupBy(F.least("n", F.lit(100_000)).alias("n"))
-                    .agg(F.count("*").alias("v")).collect()), reverse=True)
-    least, held = 100_001, 0
-    for n, v in often:
-        if held + v > HEAD_WORDS:
-            break
-        least, held = n, held + v
+    least = least_count(counts)
     head = counts.where(F.col("n") >= least).toArrow().sort_by("word")
     word, n_head = (head.column(c).to_numpy() for c in ("word", "n"))
     by_hash = np.argsort(word.view(np.uint64))
@@ -281,36 +294,28 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     named = np.sort(head_words[np.argsort(-head_counts, kind="stable")[:NAMED_WORDS]])
     pairs = count_pairs(train, named)
     seeds = exchange(pairs)
-    spark = docs.sparkSession
-    tail = counts.where(F.col("n").between(OFTEN, least - 1)) if least > OFTEN else None
-    member = F.when(F.col("word") == int(END.view(np.int64)), F.lit(ENDINGS)).when(
-        F.col("n") >= OFTEN, F.col("word")).otherwise(F.col("ending")).cast("long")
-    ending_seeds = spark.createDataFrame(
-        [(i, int(h)) for i, h in enumerate(seeds[NAMED_WORDS:-1])] + [(ENDINGS, CLASSES - 1)],
-        "ending int, home int")
-    named_seeds = spark.createDataFrame(
-        [(int(w), int(h)) for w, h in zip(named.view(np.int64), seeds)], "word long, seed int")
-    start = (counts.where((F.col("n") >= OFTEN) & (F.col("word") != int(END.view(np.int64))))
-             .join(F.broadcast(ending_seeds), "ending").join(F.broadcast(named_seeds), "word", "left")
-             .select(F.col("word").alias("member"), F.coalesce("seed", "home").alias("home")))
-    homes, follows = exchange_rounds(
-        member_pairs(train, (head_words, head_counts), tail),
-        saved_table(start.union(ending_seeds.select(F.col("ending").cast("long"), "home"))))
-    follows = np.log10((follows + ADDED) / (follows + ADDED).sum(1, keepdims=True))
-    classed = saved(counts.withColumn("member", member).join(homes, "member").select("word", "n", "home"))
+    context = docs.sparkSession.sparkContext
+    ending_homes = np.append(seeds[NAMED_WORDS:-1], CLASSES - 1)
+    head_homes = ending_homes[head.column("ending").to_numpy()[by_hash]]
+    at, first = lookup(head_words, named)
+    head_homes[at[first]] = seeds[:len(named)][first]
+    head_homes[head_words == END] = CLASSES - 1
+    for _ in range(ROUNDS):
+        profiles = neighbour_classes(train, context.broadcast((head_words, head_homes, ending_homes)))
+        homes = exchanged(profiles, summed_pairs(profiles, followers))
+        new = homes.where(F.col("n") >= least).toArrow()
+        at, _ = lookup(head_words, new.column("word").to_numpy().view(np.uint64))
+        head_homes[at] = new.column("home").to_numpy()
+    endings = docs.sparkSession.createDataFrame(
+        [(i, int(h)) for i, h in enumerate(ending_homes)], "ending int, by_ending int")
+    classed = saved(counts.join(F.broadcast(endings), "ending").join(homes.drop("n"), "word", "left")
+                    .select("word", "n", F.coalesce("home", "by_ending").alias("home")))
     # tokens and distinct words of every class
     sizes = np.zeros((2, CLASSES))
     for r in classed.groupBy("home").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         sizes[:, r["home"]] = r["n"], r["v"]
     room = np.log10(sizes[0] + ADDED * (sizes[1] + 1))
-    head = classed.where(F.col("n") >= least).toArrow().sort_by("word")
-    head_homes = head.column("home").to_numpy()[np.argsort(
-        head.column("word").to_numpy().view(np.uint64))].astype(np.uint8)
-    ending_homes = np.zeros(ENDINGS + 1, np.uint8)
-    for r in homes.where(F.col("member").between(0, ENDINGS)).collect():
-        ending_homes[r["member"]] = r["home"]
-    model = spark.sparkContext.broadcast(
-        (head_words, np.log10(head_counts + ADDED), head_homes, ending_homes))
+    model = context.broadcast((head_words, np.log10(head_counts + ADDED), head_homes, ending_homes))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head_words, logs, head_homes, ending_homes = model.value
@@ -318,7 +323,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             for batch in small_slices(whole, "text", 4 << 20):
                 words, endings, firsts = tokens(batch.column("text"))
                 at, known = lookup(head_words, words)
-                home = np.where(known, head_homes[at] if len(logs) else 0, ending_homes[endings])
+                home = token_classes(words, endings, head_words, head_homes, ending_homes)
                 own = np.where(known, logs[at] if len(logs) else 0.0, np.log10(ADDED))
                 sums = [np.add.reduceat(x, firsts[:-1]) if len(words) else np.zeros(0)
                         for x in (own, known.astype(np.int64))]
@@ -331,16 +336,31 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                      *(pa.ListArray.from_arrays(rest, pa.array(x[~known])) for x in (words.view(np.int64), spot))],
                     ["id", "n_tokens", "logs", "n_known", "homes", "rare", "spots"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give the words that tasks do not hold their own classes."""
         for batch in batches:
-            shape = []
+            whole = []
             for homes, found in zip(batch.column("homes"), batch.column("found")):
                 own = np.frombuffer(homes.as_py(), np.uint8).copy()
                 if found.is_valid:
                     spots, better = (x.to_numpy() for x in found.values.flatten())
                     own[spots] = better
-                shape.append(float((follows[np.append(CLASSES - 1, own[:-1]), own] - room[own]).sum()))
+                whole.append(own.tobytes())
             kept = [c for c in batch.schema.names if c not in ("homes", "found")]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(whole, pa.binary())],
+                                             [*kept, "homes"])
+
+    def text_pairs(batch: pa.RecordBatch) -> np.ndarray:
+        own = np.frombuffer(b"".join(batch.column("homes").to_pylist()), np.uint8).astype(np.int64)
+        return np.bincount(np.roll(own, 1) * CLASSES + own, minlength=CLASSES ** 2).reshape(CLASSES, CLASSES)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shape = []
+            for homes in batch.column("homes"):
+                own = np.frombuffer(homes.as_py(), np.uint8)
+                shape.append(float((follows[np.append(CLASSES - 1, own[:-1]), own] - room[own]).sum()))
+            kept = [c for c in batch.schema.names if c != "homes"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(shape, pa.float64())],
                                              [*kept, "shape"])
 
@@ -353,9 +373,13 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     found = (rare.join(classed.where(F.col("n") < least), "word").groupBy("row")
              .agg(F.sum(F.log10(F.col("n") + ADDED) - F.log10(F.lit(ADDED))).alias("more"),
                   F.count("*").alias("met"), F.collect_list(F.struct("spot", "home")).alias("found")))
-    scored = placed.drop("rare", "spots").join(found, "row", "left").select(
-        "id", "n_tokens", "logs", "n_known", "more", "met", "homes", "found").mapInArrow(
-        score, f"id {kind}, n_tokens long, logs double, n_known long, more double, met long, shape double")
+    columns = f"id {kind}, n_tokens long, logs double, n_known long, more double, met long"
+    whole = saved_table(placed.drop("rare", "spots").join(found, "row", "left").select(
+        "id", "n_tokens", "logs", "n_known", "more", "met", "homes", "found")
+        .mapInArrow(correct, f"{columns}, homes binary"))
+    follows = summed_pairs(whole.where(in_training).select("homes"), text_pairs) + ADDED
+    follows = np.log10(follows / follows.sum(1, keepdims=True))
+    scored = whole.mapInArrow(score, f"{columns}, shape double")
     logs = F.col("logs") + F.coalesce("more", F.lit(0.0))
     unit = float(np.log10(n_all + ADDED * (v_all + 1)))
     return scored.select(
