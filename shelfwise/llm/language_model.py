@@ -157,7 +157,7 @@ def neighbour_classes(docs: DataFrame, classes: Broadcast) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in small_slices(whole, "text", 32 << 20):
+            for batch in small_slices(whole, "text", 16 << 20):
                 words, endings, _ = tokens(batch.column("text"))
                 home = token_classes(words, endings, *classes.value)
                 found, first, word = np.unique(words, return_index=True, return_inverse=True)

@@ -169,8 +169,9 @@ def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
     before = Window.partitionBy("length").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
     counted = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
-    skipped = counted.select("length", "part",
-                             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    # stored, so that its size is known: while it is small, the pieces and their ids stay where they are
+    skipped = saved_table(counted.select("length", "part",
+                                         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
     counts = {row["length"]: row["n"]
               for row in counted.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots, first, taken = [], 0, dict.fromkeys(counts, 0)

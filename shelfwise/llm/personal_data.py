@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.boosting import calibrated_trees
 from shelfwise.llm.shared import fold, saved
+from shelfwise.llm.spans import overlap_test
 
 KINDS = ("email", "ip", "card", "phone", "number")
 #: Bound of the sample of candidates that the trees learn from.
@@ -29,7 +30,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = re.compile(r"[0-9(][0-9\x20().-]{5,}[0-9]")
+_NUMBER_RUN = re.compile(r"[0-9\x20().-]{7,}")
 # Words that name a number before it, in English, German, French and Spanish.
 _NAMES = re.compile(r"(tel|phone|call|fax|mobil|card|karte|carte|tarjeta|ssn|iban|konto|account)"
                     r"[^0-9]{0,12}\Z", re.IGNORECASE)
@@ -74,13 +75,17 @@ def checked_spans(text: str) -> list[tuple[str, int, int]]:
 
 def candidates(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple]:
     """(start, end, whether a checked span overlaps, features) of every number of some length."""
-    for m in _NUMBER.finditer(text):
-        value, (start, end) = m[0], m.span()
+    overlaps = overlap_test(known)
+    for m in _NUMBER_RUN.finditer(text):  # a number begins with a digit or bracket and ends with a digit
+        start, end = m.end() - len(m[0].lstrip(" ).-")), m.start() + len(m[0].rstrip(" ().-"))
+        if end - start < 7:
+            continue
+        value = text[start:end]
         groups = re.findall("[0-9]+", value)
         digits = sum(map(len, groups))
         if digits >= 7:
             before = text[max(0, start - 24):start]
-            yield (start, end, any(start < e and s < end for _, s, e in known), [
+            yield (start, end, overlaps(start, end), [
                 float(x) for x in (
                     digits, len(value), len(groups), max(map(len, groups)), len(value) - digits,
                     value.count("."), before.rstrip()[-1:] == "+", "(" in value,

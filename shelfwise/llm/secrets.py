@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.spans import overlap_test
 from shelfwise.llm.text_arrays import small_slices
 
 KINDS = ("assign", "access", "hex", "random")
@@ -60,10 +61,10 @@ def secret_spans(text: str | None, encoding: tiktoken.Encoding,
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known = overlap_test(found)
     for m in _DENSE.finditer(text):
         word, (start, end) = m[0], m.span()
-        if any(start < e and s < end for _, s, e in known) or not _MIXED.match(word):
+        if known(start, end) or not _MIXED.match(word):
             continue
         if _UUID.match(word) or len(word) in _DIGEST_SIZES and _DIGEST.match(word):
             continue

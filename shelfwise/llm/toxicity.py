@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.boosting import calibrated_trees
 from shelfwise.llm.shared import fold, saved
 
-#: Bounds of the sample of labelled documents and of the lexicon.
+#: Bound of the sample of labelled documents, and so of the lexicon learned from it.
 LABELLED_ROWS = 20_000
-LEXICON_TERMS = 5_000
 STEM = 7
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours du dich dir dein deine ihr euch tu te toi ton ta tes "
@@ -31,7 +30,7 @@ SECOND_PERSON = frozenset("you your yours du dich dir dein deine ihr euch tu te
 FEATURES = ["lexicon_weight", "lexicon_rate", "lexicon_hits", "strongest", "near_second_person",
             "capitals", "exclamations", "punctuation", "disguised", "length"]
 _WORDS = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[A-Za-z]+[*@$0-9]+[A-Za-z]+")
+_DISGUISED = re.compile(r"(?<![A-Za-z])[A-Za-z]+[*@$0-9]+[A-Za-z]+")
 
 
 def terms(words: list[str]) -> set[str]:
@@ -79,8 +78,7 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     best = (rows.select("text", F.col("label").cast("int")).mapInArrow(
                 count, "term string, clean long, toxic long")
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where("toxic >= 4").withColumn("odds", odds).where("odds > 2")
-            .orderBy(F.desc(F.col("odds") * F.log1p("toxic")), "term").limit(LEXICON_TERMS))
+            .where("toxic >= 4").withColumn("odds", odds).where("odds > 2"))
     return {r["term"]: r["odds"] for r in best.collect()}
 
 
@@ -95,7 +93,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     known = labels.where(F.col(label).isin(0, 1) & (fold(key, 4) != 2)).select(
         F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
     share = min(1.0, LABELLED_ROWS / max(1, known.count()))
-    spread = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20) * 0.98 + 0.02 * (1 << 20))
+    spread = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) <= int(share * (1 << 20))
     sample = saved(docs.join(F.broadcast(known.where(spread)), "id"))
     lexicon = docs.sparkSession.sparkContext.broadcast(
         learn_lexicon(sample.where(fold("id", 4).isin(0, 1)).select("text", "label")))
@@ -110,9 +108,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     kind = docs.schema["id"].dataType.simpleString()
     columns = ", ".join(f"{name} double" for name in FEATURES)
-    part = F.when(fold("id", 4) == 3, 0).otherwise(1)
+    part = F.when(fold("id", 8) == 3, 0).otherwise(1)  # neither part taught the lexicon
     learned = calibrated_trees(
-        sample.where(fold("id", 4).isin(1, 3)).select("id", "label", "text").mapInArrow(
+        sample.where(fold("id", 4) == 3).select("id", "label", "text").mapInArrow(
             measure, f"id {kind}, label int, {columns}").withColumn("part", part), FEATURES)
     scored = learned(docs.mapInArrow(measure, f"id {kind}, {columns}"))
     return scored.select(F.col("id").alias(key), F.coalesce(fold("id", 4) == 2, F.lit(False)).alias("held_out"),

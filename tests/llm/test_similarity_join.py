@@ -58,6 +58,7 @@ def made_up_texts():
 def test_groups_equal_all_pairs(spark, monkeypatch, small_group):
     monkeypatch.setattr(similarity_join, "SMALL_GROUP", small_group)
     monkeypatch.setattr(similarity_join, "TILE", 7)
+    monkeypatch.setattr(similarity_join, "HUBS", 1)
     texts = made_up_texts()
     docs = spark.createDataFrame([(k, t, 1) for k, t in texts.items()],
                                  "doc_id long, text string, node int")
