@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import GRAINS, calendar as calendar_days
 from shelfwise.functions.dates import period_label as label_of, sunday_week as week_of
 from shelfwise.functions.randomness import uniform_int
-from shelfwise.operators import affinity, forecast, review
+from shelfwise.operators import affinity, candidates, forecast, missions, review, substitutes
+from shelfwise.operators import missed_gaps as unseen
 from shelfwise.operators import assortment as A
 from shelfwise.operators import audit as AU
 from shelfwise.operators import availability as V
@@ -30,6 +31,7 @@ from shelfwise.operators import sales as S
 from shelfwise.operators import sampling as G
 from shelfwise.plans import ingest as I
 from shelfwise.plans import reports as RP
+from shelfwise.plans import sales_mart as mart
 from shelfwise.plans import simulation as SIM
 from shelfwise.schemas import BUSINESS_TABLES, WINDOW_END, WINDOW_START
 from shelfwise.session import shared_dir
@@ -208,6 +210,39 @@ def range_review(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
                                t.sales_header, t.sales_detail, start, end)
 
 
+def range_candidates(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
+                     end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return candidates.range_candidates(t.product_range, t.product, t.stores, t.sales_header,
+                                       t.sales_detail, start, end)
+
+
+def gap_substitutes(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
+                    end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return substitutes.gap_substitutes(t.product_range, t.product, t.stores, t.scanned_gap,
+                                       t.sales_header, t.sales_detail, start, end)
+
+
+def missed_gaps(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
+                end: str = WINDOW_END) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return unseen.missed_gaps(t.sales_header, t.sales_detail, t.product_range, t.scanned_gap,
+                              t.product, t.stores, start, end)
+
+
+def shopping_missions(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return missions.shopping_missions(t.sales_detail, t.product, t.category, k)
+
+
+def sales_mart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish the sales table and its quarantine; returns the sales table."""
+    built = mart.SalesMart(spark, store_dir or run_dir(spark, "sales_mart"))
+    built.publish(Tables(spark, data_dir))
+    return built.sales()
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.bought_together(Tables(spark, data_dir).sales_detail)
 
