@@ -4,7 +4,8 @@ Copies of header or line rows (a block of receipts was loaded twice) count
 once.  Lines are joined to their headers on ``sales_id`` first and the copies
 are removed afterwards on ``(sales_id, detail_id)``: that grouping is already
 satisfied by the join's hash partitioning on ``sales_id``, so the largest
-table is shuffled once.
+table is shuffled once.  The number of tasks follows the lines, so what one task
+holds does not grow with the table.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date, check_grain, period_label
 from shelfwise.functions.money import line_value, round4, zero4
+from shelfwise.operators.dealing import dealt
 from shelfwise.operators.labels import label_map, label_side, show_smallest_spelling
 
 
@@ -38,18 +40,19 @@ def header_lines(sales_header: DataFrame, sales_detail: DataFrame,
     """Distinct lines with columns of their distinct header (inner join)."""
     h = sales_header.select("sales_id", *header_cols)
     d = sales_detail.select("sales_id", "detail_id", *line_cols)
+    h, d = dealt("sales_id", h, d)
     return h.join(d, "sales_id").dropDuplicates(["sales_id", "detail_id"])
 
 
 def receipt_totals(sales_header: DataFrame, sales_detail: DataFrame) -> DataFrame:
     """Per distinct receipt: its number of lines and the rounded sum of their values."""
-    lines = (sales_detail.select("sales_id", "detail_id", line_value().alias("v"))
-             .repartition("sales_id")  # one shuffle serves copies, sums and the join
+    values = sales_detail.select("sales_id", "detail_id", line_value().alias("v"))
+    heads, values = dealt("sales_id", sales_header.select("sales_id"), values)
+    lines = (values  # one shuffle serves copies, sums and the join
              .dropDuplicates(["sales_id", "detail_id"])
              .groupBy("sales_id")
              .agg(F.count(F.lit(1)).alias("lines"), F.sum("v").alias("v")))
-    heads = sales_header.select("sales_id").distinct()
-    return (heads.join(lines, "sales_id", "left")
+    return (heads.distinct().join(lines, "sales_id", "left")
             .select("sales_id",
                     F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
                     F.coalesce(round4(F.col("v")).cast("decimal(19,4)"), zero4()).alias("total")))
