@@ -136,7 +136,8 @@ def sample_gaps(stores: DataFrame, product_range: DataFrame, start: str | dt.dat
 
     Per store-day the draw count lies between 8.5% and 15% of the listed
     range (rounded half away from zero); positions are uniform over 1..n and
-    repeats collapse.
+    repeats collapse.  A store-day's draws stay in one array until they are distinct,
+    and the gaps, by far the larger side, are joined by a merge.
     """
     s, e = as_date(start), as_date(end)
     positions = range_position(product_range)
@@ -146,16 +147,18 @@ def sample_gaps(stores: DataFrame, product_range: DataFrame, start: str | dt.dat
     hi_share = F.lit(GAP_SHARE[1]).cast("decimal(4,3)")
     days = sizes.select(
         "stores_id", "n", F.explode(day_sequence(F.lit(s), F.lit(e))).alias("scanned_date"))
-    days = days.select(
+    # few bytes that become very many rows, so the number of tasks is given
+    tasks = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = days.repartition(tasks, "scanned_date", "stores_id").select(
         "*", F.round(F.col("n") * lo_share, 0).cast("long").alias("lo"),
         F.round(F.col("n") * hi_share, 0).cast("long").alias("hi"))
     keys = ["scanned_date", "stores_id"]
     counted = days.select(*keys, "n", redraw_count(seed, "gap_count", keys, F.col("lo"),
                                                    F.col("hi")).alias("_k"))
-    draws = counted.select(*keys, "n", F.explode(upto(F.col("_k"))).alias("draw"))
-    picked = draws.select(*keys, uniform_int(seed, "gap_position", [*keys, "draw"], 1, F.col("n"))
-                          .alias("rw_number")).distinct()
-    return picked.join(positions, ["stores_id", "rw_number"]).select(
+    drawn = F.transform(upto(F.col("_k")), lambda draw: uniform_int(
+        seed, "gap_position", [*keys, draw], 1, F.col("n")))
+    picked = counted.select(*keys, F.explode(F.array_distinct(drawn)).alias("rw_number"))
+    return picked.hint("merge").join(positions, ["stores_id", "rw_number"]).select(
         "scanned_date", "stores_id", "product_id")
 
 
