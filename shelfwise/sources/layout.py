@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.dealing import dealt
+
 
 def sale_month(date_col: str = "sales_date") -> F.Column:
     return F.date_format(F.col(date_col), "yyyy-MM")
@@ -23,8 +25,8 @@ def write_by_month(sales_header: DataFrame, sales_detail: DataFrame, out_dir: st
     their number does not grow with tasks times months.
     """
     heads = sales_header.withColumn("month", sale_month())
-    months = heads.select("sales_id", "month").dropDuplicates(["sales_id"])
-    lines = sales_detail.join(months, "sales_id", "left").select(*sales_detail.columns, "month")
+    months, lines = dealt("sales_id", heads.select("sales_id", "month"), sales_detail)
+    lines = lines.join(months.dropDuplicates(["sales_id"]), "sales_id", "left").select(*sales_detail.columns, "month")
     heads.hint("rebalance", F.col("month")).sortWithinPartitions("month", "sales_date").write.partitionBy("month") \
         .mode("errorifexists").parquet(f"{out_dir}/sales_header")
     lines.hint("rebalance", F.col("month")).sortWithinPartitions("month", "product_id").write.partitionBy("month") \
