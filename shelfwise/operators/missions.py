@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.dealing import dealt
 from shelfwise.operators.dimensions import category_hierarchy
 from shelfwise.session import ensure_checkpoint_dir
 
@@ -25,8 +26,8 @@ def profiles(sales_detail: DataFrame, product: DataFrame, category: DataFrame) -
                    .select("product_id", "dep").distinct())
     codes = sorted(r["dep"] for r in departments.select("dep").distinct().collect())  # two digits each
     names = [f"dep_{code}" for code in codes]
-    units = (sales_detail.where("unit > 0").select("sales_id", "detail_id", "product_id", "unit")
-             .repartition("sales_id").dropDuplicates(["sales_id", "detail_id"])
+    (lines,) = dealt("sales_id", sales_detail.where("unit > 0").select("sales_id", "detail_id", "product_id", "unit"))
+    units = (lines.dropDuplicates(["sales_id", "detail_id"])
              .join(departments, "product_id").groupBy("sales_id")
              .agg(F.sum("unit").alias("all"), *(F.sum(F.when(F.col("dep") == code, F.col("unit")).otherwise(0))
                                                 .alias(name) for code, name in zip(codes, names, strict=True))))
