@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.money import line_value, round4
+from shelfwise.operators.dealing import dealt
 from shelfwise.operators.dimensions import category_hierarchy
 from shelfwise.operators.receipts import accepted_lines
 from shelfwise.sources.batches import BatchStore
@@ -32,8 +33,9 @@ MART = T.StructType([
 def file_lines(sales_header: DataFrame, sales_detail: DataFrame) -> DataFrame:
     """Every distinct line of the loaded files, with its receipt's store and date if known."""
     heads = sales_header.select("sales_id", "stores_id", "sales_date", F.lit(True).alias("headed"))
-    return (sales_detail.select("sales_id", "detail_id", "product_id", "unit", "unit_price", "unit_price_discount")
-            .join(heads, "sales_id", "left").dropDuplicates(["sales_id", "detail_id"])
+    lines = sales_detail.select("sales_id", "detail_id", "product_id", "unit", "unit_price", "unit_price_discount")
+    heads, lines = dealt("sales_id", heads, lines)
+    return (lines.join(heads, "sales_id", "left").dropDuplicates(["sales_id", "detail_id"])
             .withColumnsRenamed({"sales_id": "receipt_id", "detail_id": "line_id"})
             .withColumn("source", F.lit("file")))
 
