@@ -19,6 +19,7 @@ from shelfwise.functions.json_text import (
     basket_elements, field_number, field_present, field_raw, json_is_valid,
     money4, whole_number)
 from shelfwise.functions.money import line_value, round4
+from shelfwise.operators.dealing import dealt
 from shelfwise.schemas import SMALLMONEY_MAX, SMALLMONEY_MIN
 
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
@@ -185,7 +186,8 @@ def receipt_baskets(sales_header: DataFrame, sales_detail: DataFrame) -> DataFra
     Lines are ordered by ``detail_id``; prices keep their 4 places and empty
     fields are left out.  A receipt without lines has no basket.
     """
-    lines = (sales_detail.repartition("sales_id").dropDuplicates(["sales_id", "detail_id"])
+    sales_header, sales_detail = dealt("sales_id", sales_header, sales_detail)
+    lines = (sales_detail.dropDuplicates(["sales_id", "detail_id"])
              .groupBy("sales_id")
              .agg(F.array_sort(F.collect_list(F.struct(
                  "detail_id", "product_id", "unit", "unit_price",
