@@ -5,12 +5,10 @@ Every stage takes (spark, docs, sf_dir) and works on all that the stage before k
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import decontamination, packing, quality_rules, secrets, similarity_join
-from shelfwise.session import shared_dir
+from shelfwise.llm.shared import saved_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +48,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, each written before the next reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    for _, stage in STAGES:
+        docs = saved_table(stage(spark, docs, sf_dir))
     return docs

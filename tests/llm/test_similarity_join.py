@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
 from shelfwise.llm import queries, similarity_join
 from shelfwise.llm.graphs import components
+from shelfwise.llm.shared import saved, saved_table
 
 
 def shingles(text):
@@ -102,6 +105,31 @@ def test_near_copies_without_keys_of_their_own_are_linked(spark):
         assert sorted(r.origin for r in kept) == list(range(8))
 
 
+def test_copies_of_two_unlike_texts_do_not_make_a_cluster(spark):
+    # Made-up sets that share one index entry; every copy was indexed by another task.
+    sets = [(node, 40, similarity_join.sketch(np.arange(node, node + 40, dtype=np.uint64)), [5])
+            for node in (100, 500) for _ in range(20)]
+    sets = spark.createDataFrame(sets, "node long, n long, sketch binary, keys array<long>")
+    assert similarity_join.candidate_edges(sets).count() == 0
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = blocks.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    for store in (saved, saved_table):
+        store(spark.range(1000).repartition(4, "id"))
+    for _ in range(50):  # files are removed in the background
+        if not (left := shuffle_files() - before):
+            break
+        time.sleep(0.1)
+    assert not left
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (100, 100)],
                                   "a long, b long")
