@@ -19,7 +19,7 @@ from shelfwise.functions.json_text import (
     basket_elements, field_number, field_present, field_raw, json_is_valid,
     money4, whole_number)
 from shelfwise.functions.money import line_value, round4
-from shelfwise.operators.dealing import dealt
+from shelfwise.operators.dealing import dealt, tasks_for
 from shelfwise.schemas import SMALLMONEY_MAX, SMALLMONEY_MIN
 
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
@@ -27,6 +27,9 @@ SHORT_MIN, SHORT_MAX = -(2 ** 15), 2 ** 15 - 1
 
 BASKET_COLS = ["basket_id", "stores_id", "sales_date"]
 
+#: A basket is as much work as about so many plain rows: it is parsed into its lines.
+BASKET_WEIGHT = 20
+
 # Reasons, in the order the first that applies is reported.
 REJECT_REASONS = ("unknown_store", "missing_field", "bad_value", "bad_discount",
                   "unknown_product")
@@ -41,9 +44,10 @@ def distinct_baskets(baskets: DataFrame) -> DataFrame:
 
     Strict JSON allows repeated object keys, so the session's variant parser
     is told to accept them (the last value wins) before the plan is built.
+    Baskets are dealt by their id to as many tasks as they are worth.
     """
     baskets.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return baskets.dropDuplicates(["basket_id"])
+    return baskets.repartition(tasks_for(baskets, BASKET_WEIGHT), "basket_id").dropDuplicates(["basket_id"])
 
 
 def basket_validity(baskets: DataFrame) -> DataFrame:
@@ -134,7 +138,8 @@ def basket_outcomes(baskets: DataFrame, product: DataFrame, stores: DataFrame,
         F.bool_or("f_discount").alias("any_discount"),
         F.bool_or("f_product").alias("any_product"),
         F.sum(F.when(~(F.col("f_missing") | F.col("f_bad")), value)).alias("v"))
-    out = heads.join(flags, "basket_id", "left")
+    # Texts are estimated far too small, so the planner would broadcast any number of baskets.
+    out = heads.join(flags.hint("merge"), "basket_id", "left")
     n = F.coalesce(F.col("n_lines"), F.lit(0))
     reason = (F.when(F.col("is_null"), "null_text")
               .when(~F.col("is_valid"), "invalid_json")
@@ -172,7 +177,7 @@ def accepted_lines(baskets: DataFrame, product: DataFrame, stores: DataFrame,
         outcomes = basket_outcomes(baskets, product, stores, lines)
     outcomes = (outcomes.filter(F.col("outcome") == "accepted")
                 .select("basket_id", "sub_total"))
-    return lines.join(outcomes, "basket_id").select(
+    return lines.join(outcomes.hint("merge"), "basket_id").select(
         *BASKET_COLS, "line_no", "product_id",
         F.col("unit").cast("smallint").alias("unit"),
         F.col("unit_price").cast("decimal(10,4)").alias("unit_price"),

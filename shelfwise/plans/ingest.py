@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.operators.dealing import dealt
 from shelfwise.operators.keys import fixed_layout, max_id, number_rows, sum_before
 from shelfwise.operators.receipts import (
     STORED_LINE_COLS, accepted_lines, basket_outcomes, checked_lines, distinct_baskets)
@@ -46,7 +47,8 @@ def assign_receipt_ids(lines: DataFrame, first_sales_after: int,
     order = ["sales_date", "stores_id", "basket_id"]
     heads = fixed_layout(lines.groupBy(*order).agg(F.count("*").alias("n")), order)
     heads = sum_before(number_rows(heads, "sales_id", first_sales_after), "n", "lines_before")
-    return lines.join(heads.select("basket_id", "sales_id", "lines_before"), "basket_id").withColumn(
+    heads = heads.select("basket_id", "sales_id", "lines_before").hint("merge")
+    return lines.join(heads, "basket_id").withColumn(
         "detail_id", first_detail_after + F.col("lines_before") + F.col("line_no")).drop("lines_before")
 
 
@@ -108,7 +110,7 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
     loaded_at = loaded_at or dt.datetime.now()
     fresh = baskets
     if exclude_seen:
-        fresh = baskets.join(store.ledger().select("basket_id"), "basket_id", "left_anti")
+        fresh = baskets.join(store.ledger().select("basket_id").hint("merge"), "basket_id", "left_anti")
 
     # Parse and check every line once; outcomes and stored lines both read it.
     checked = checked_lines(distinct_baskets(fresh), product).checkpoint(eager=True)
@@ -121,7 +123,7 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
     else:
         top_sales = max(max_id(sales_header, "sales_id"), max_id(store.headers(), "sales_id"))
         top_detail = max(max_id(sales_detail, "detail_id"), max_id(store.lines(), "detail_id"))
-    lines = accepted_lines(fresh, product, stores, outcomes, checked)
+    lines = accepted_lines(fresh, product, stores, *dealt("basket_id", outcomes, checked))
     stored = assign_receipt_ids(lines, top_sales, top_detail)
     store.write(batch, "receipt_lines", stored.select(*STORED_LINE_COLS, "detail_id"))
     stored = store.spark.read.schema(RECEIPT_LINES).parquet(store.path(batch, "receipt_lines"))
@@ -134,7 +136,7 @@ def ingest_batch(store: ReceiptStore, baskets: DataFrame, product: DataFrame,
                                 "unit_price_discount", ts.alias("modified_date"))
     ids = stored.filter(F.col("line_no") == 1).select("basket_id", "sales_id")
     ledger = (outcomes.select("basket_id", "outcome", "reason")
-              .join(ids, "basket_id", "left")
+              .join(ids.hint("merge"), "basket_id", "left")
               .select("basket_id", "sales_id", "outcome", "reason"))
     rejects = outcomes.filter(F.col("outcome") != "accepted").select("basket_id", "outcome", "reason")
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import dealing
 from shelfwise.operators.quality import missing_parents
-from shelfwise.operators.receipts import receipt_baskets
+from shelfwise.operators.receipts import accepted_lines, receipt_baskets
 from shelfwise.operators.sales import header_lines, receipt_totals
 from shelfwise.operators.sampling import sample_gaps
+from shelfwise.plans.ingest import assign_receipt_ids
+from shelfwise.schemas import TABLES
 from shelfwise.sources.delimited import load_counts
 
 HEADERS = "sales_id long, stores_id long, sales_date date"
@@ -56,6 +58,23 @@ def test_drawn_gaps_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin [stores_id" in plan and "rw_number" in plan
 
 
+def test_baskets_meet_their_lines_without_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 200)
+    # made-up till messages
+    line = '{"product_id":1,"unit":2,"unit_price":100,"unit_price_discount":0}'
+    day = dt.date(2021, 1, 4)
+    baskets = spark.createDataFrame(
+        [(b, 1, day, dt.datetime(2021, 1, 4, 9), f"[{line},{line}]") for b in range(100)], TABLES["baskets"])
+    product = spark.createDataFrame([(1,)], "product_id long")
+    stores = spark.createDataFrame([(1,)], "stores_id long")
+    numbered = assign_receipt_ids(accepted_lines(baskets, product, stores), 0, 0)
+    assert numbered.count() == 200 and tasks(numbered) > 5
+    capsys.readouterr()
+    numbered.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [basket_id" in plan and "BroadcastHashJoin [basket_id" not in plan
+
+
 def test_a_folder_of_parts_counts_as_one_file(spark, tmp_path):
     whole = tmp_path / "a+b c.csv"
     whole.mkdir()
