@@ -16,9 +16,11 @@ from shelfwise.functions.dates import as_date
 from shelfwise.functions.money import line_value
 from shelfwise.operators.assortment import listed_known_pairs
 from shelfwise.operators.availability import decided_scans
+from shelfwise.operators.dealing import tasks_for
 from shelfwise.operators.sales import header_lines
 
 PAIR = ["stores_id", "product_id"]
+DAY = (*PAIR, "sales_date")
 
 
 def window_days(start: str | dt.date, end: str | dt.date) -> int:
@@ -31,8 +33,8 @@ def daily_sales(sales_header: DataFrame, sales_detail: DataFrame, start: str | d
     sold (unit above 0)."""
     heads = sales_header.where(F.col("sales_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
     lines = header_lines(heads, sales_detail, ["stores_id", "sales_date"],
-                         ["product_id", "unit", "unit_price", "unit_price_discount"])
-    return lines.groupBy(*PAIR, "sales_date").agg(
+                         ["product_id", "unit", "unit_price", "unit_price_discount"], DAY)
+    return lines.groupBy(*DAY).agg(
         F.sum("unit").alias("units"), F.sum(line_value()).alias("value"),
         F.max(F.col("unit") > 0).alias("sold"))
 
@@ -43,6 +45,16 @@ def window_gaps(scanned_gap: DataFrame, start: str | dt.date, end: str | dt.date
     return decided_scans(scans).where("gap").select(*PAIR, F.col("scanned_date").alias("sales_date"), "gap")
 
 
+def sales_and_gaps(sales_header: DataFrame, sales_detail: DataFrame, scanned_gap: DataFrame,
+                   start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Daily sales beside the days on which a scan found the product missing (``gap``, else null).
+
+    Both are dealt alike, to as many tasks as the receipt lines are worth.
+    """
+    gaps = window_gaps(scanned_gap, start, end).repartition(tasks_for(sales_detail), *DAY)
+    return daily_sales(sales_header, sales_detail, start, end).join(gaps, [*DAY], "full_outer")
+
+
 def range_review(product_range: DataFrame, product: DataFrame, stores: DataFrame,
                  scanned_gap: DataFrame, sales_header: DataFrame, sales_detail: DataFrame,
                  start: str | dt.date, end: str | dt.date) -> DataFrame:
@@ -52,8 +64,7 @@ def range_review(product_range: DataFrame, product: DataFrame, stores: DataFrame
     on gap days (the product came back, or was scanned too late) count as sales but not in
     that average.  Without a day to judge by, the cost is unknown (null).
     """
-    sales = daily_sales(sales_header, sales_detail, start, end)
-    days = sales.join(window_gaps(scanned_gap, start, end), [*PAIR, "sales_date"], "full_outer")
+    days = sales_and_gaps(sales_header, sales_detail, scanned_gap, start, end)
     on_shelf = F.col("gap").isNull()
     facts = days.groupBy(*PAIR).agg(
         F.sum("units").alias("units"), F.sum("value").alias("value"),

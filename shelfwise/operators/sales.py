@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date, check_grain, period_label
 from shelfwise.functions.money import line_value, round4, zero4
-from shelfwise.operators.dealing import dealt
+from shelfwise.operators.dealing import dealt, tasks_for
 from shelfwise.operators.labels import label_map, label_side, show_smallest_spelling
 
 
@@ -36,12 +36,17 @@ def line_values(sales_detail: DataFrame) -> DataFrame:
 
 
 def header_lines(sales_header: DataFrame, sales_detail: DataFrame,
-                  header_cols: list[str], line_cols: list[str]) -> DataFrame:
-    """Distinct lines with columns of their distinct header (inner join)."""
+                  header_cols: list[str], line_cols: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct lines with columns of their distinct header (inner join).
+
+    With ``by`` they are dealt by those columns, to the number of tasks that the lines are worth.
+    """
     h = sales_header.select("sales_id", *header_cols)
     d = sales_detail.select("sales_id", "detail_id", *line_cols)
-    h, d = dealt("sales_id", h, d)
-    return h.join(d, "sales_id").dropDuplicates(["sales_id", "detail_id"])
+    parts = tasks_for(d)
+    joined = (h.repartition(parts, "sales_id").join(d.repartition(parts, "sales_id"), "sales_id")
+              .dropDuplicates(["sales_id", "detail_id"]))
+    return joined.repartition(parts, *by) if by else joined
 
 
 def receipt_totals(sales_header: DataFrame, sales_detail: DataFrame) -> DataFrame:
@@ -108,10 +113,11 @@ def sales_on_gap_days(sales_header: DataFrame, sales_detail: DataFrame,
 
     ``scans`` holds one decided scan per (scanned_date, stores_id, product_id).
     """
+    day = ("sales_date", "stores_id", "product_id")
     gaps = scans.filter(F.col("gap")).select(
         F.col("scanned_date").alias("sales_date"), "stores_id", "product_id")
     sold = header_lines(sales_header, sales_detail.filter(F.col("unit") > 0),
-                         ["stores_id", "sales_date"], ["product_id", "unit"])
-    return (sold.join(gaps, ["sales_date", "stores_id", "product_id"], "left_semi")
-            .groupBy("sales_date", "stores_id", "product_id")
+                         ["stores_id", "sales_date"], ["product_id", "unit"], day)
+    return (sold.join(gaps.repartition(tasks_for(sales_detail), *day), [*day], "left_semi")
+            .groupBy(*day)
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("unit").cast("long").alias("units")))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date
 from shelfwise.operators.assortment import listed_known_pairs
-from shelfwise.operators.review import PAIR, daily_sales, window_gaps
+from shelfwise.operators.dealing import tasks_for
+from shelfwise.operators.review import PAIR, sales_and_gaps
 from shelfwise.session import ensure_checkpoint_dir
 
 SHELF = ["stores_id", "grp"]
@@ -32,9 +33,9 @@ def group_days(product_range: DataFrame, product: DataFrame, stores: DataFrame,
     listed = (listed_known_pairs(product_range, product, stores)
               .join(product.select("product_id", "grp").where("grp IS NOT NULL").distinct(), "product_id")
               .join(scanned.groupBy("stores_id").agg(F.count("*").alias("scanned")), "stores_id"))
-    days = (daily_sales(sales_header, sales_detail, start, end).select(*PAIR, "sales_date", "units")
-            .join(window_gaps(scanned_gap, start, end), [*PAIR, "sales_date"], "full_outer")
+    days = (sales_and_gaps(sales_header, sales_detail, scanned_gap, start, end)
             .join(scanned, ["stores_id", "sales_date"], "left_semi")
+            .repartition(tasks_for(sales_detail), *PAIR)
             .join(listed.select(*PAIR, "grp"), PAIR)
             .select(*PAIR, "grp", "sales_date", F.col("gap").isNotNull().alias("missing"),
                     F.coalesce("units", F.lit(0)).alias("units")))

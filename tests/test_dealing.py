@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators import dealing
 from shelfwise.operators.quality import missing_parents
 from shelfwise.operators.receipts import accepted_lines, receipt_baskets
-from shelfwise.operators.sales import header_lines, receipt_totals
+from shelfwise.operators.review import daily_sales, sales_and_gaps
+from shelfwise.operators.sales import header_lines, receipt_totals, sales_on_gap_days
 from shelfwise.operators.sampling import sample_gaps
 from shelfwise.plans.ingest import assign_receipt_ids
 from shelfwise.schemas import TABLES
@@ -42,6 +43,22 @@ def test_lines_go_to_more_tasks_as_they_grow(facts):
     assert tasks(receipt_baskets(heads, lines)) > 10
 
 
+def test_daily_sales_and_gaps_go_to_more_tasks_as_lines_grow(spark, facts):
+    heads, lines = facts
+    lines = lines.withColumn("product_id", F.col("detail_id"))
+    gaps = spark.range(0, 600, 2).selectExpr(
+        "DATE'2021-03-01' AS scanned_date", "1L AS stores_id", "id AS product_id", "true AS gap",
+        "TIMESTAMP_NTZ'2021-03-01 08:00:00' AS modified_date")
+    gaps = spark.createDataFrame(gaps.collect(), gaps.schema)
+    window = "2021-03-01", "2021-03-31"
+    sold = daily_sales(heads, lines, *window)
+    assert sold.count() == 400 and tasks(sold) > 15
+    days = sales_and_gaps(heads, lines, gaps, *window)
+    assert days.count() == 500 and days.where("gap").count() == 300 and tasks(days) > 15
+    missing = sales_on_gap_days(heads, lines, gaps)
+    assert missing.count() == 200 and tasks(missing) > 15
+
+
 def test_rows_meet_a_large_parent_in_many_tasks(facts):
     heads, lines = facts
     found = missing_parents("sales_detail", lines, {"sales_id": heads.where("sales_id >= 50").select("sales_id")})
