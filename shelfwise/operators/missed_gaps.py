@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date
 from shelfwise.operators.assortment import listed_known_pairs
-from shelfwise.operators.review import PAIR, daily_sales, window_days, window_gaps
+from shelfwise.operators.dealing import tasks_for
+from shelfwise.operators.review import PAIR, sales_and_gaps, window_days
 
 
 def least_days(open_days: int, idle_days: int, alpha: Fraction) -> int:
@@ -43,9 +44,9 @@ def missed_gaps(sales_header: DataFrame, sales_detail: DataFrame, product_range:
     opened = (sales_header.where(F.col("sales_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
               .groupBy("stores_id").agg(F.array_sort(F.collect_set("sales_date")).alias("open")))
     numbered = opened.select("stores_id", F.posexplode("open").alias("at", "sales_date"))
-    sold = daily_sales(sales_header, sales_detail, start, end).where("sold").select(*PAIR, "sales_date", "sold")
-    per_pair = (sold.join(window_gaps(scanned_gap, start, end), [*PAIR, "sales_date"], "full_outer")
-                .join(numbered, ["stores_id", "sales_date"]).groupBy(*PAIR)
+    days = sales_and_gaps(sales_header, sales_detail, scanned_gap, start, end).where("sold OR gap")
+    per_pair = (days.join(numbered, ["stores_id", "sales_date"])
+                .repartition(tasks_for(sales_detail), *PAIR).groupBy(*PAIR)
                 .agg(F.array_sort(F.collect_list(F.when(F.col("sold"), F.col("at")))).alias("sales"),
                      F.collect_list(F.when(F.col("gap"), F.col("at"))).alias("gaps"))
                 .where(F.size("sales") > 0)
