@@ -51,6 +51,23 @@ def test_less_frequent_words_are_classed_by_their_neighbours(spark, monkeypatch)
         assert sum(r.score - r.base_score for r in rows) > 0.15 * sum(r.n_tokens for r in rows)
 
 
+def test_rare_words_share_a_row(spark):
+    # Made-up words: one is met often, one only in the head, and the rest once each.
+    texts = [f"often known w{i}x often" for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    counts = language_model.count_words(docs)
+    often = language_model.often_met(counts)
+    assert np.unpackbits(often).sum() == 3  # with the end
+    head = np.sort(counts.where("n = 50").toArrow().column("word").to_numpy().view(np.uint64))
+    context = spark.sparkContext
+    rows = language_model.neighbour_classes(
+        docs, context.broadcast((head, np.array([3, 4]), np.append(np.full(256, 5), 31))), context.broadcast(often)
+    ).collect()
+    assert len(rows) == 4 and sum(r.word is None for r in rows) == 1
+    assert sum(sum(r.times) for r in rows) == 2 * 50 * 5
+    assert {r.home: sum(r.times) for r in rows if r.word is None} == {5: 100}
+
+
 def test_odd_tables(spark, odd):
     assert queries.language_model_scores(spark, odd).count() > 900
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
